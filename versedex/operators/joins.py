@@ -1,0 +1,18 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have and still be broadcast to every executor.
+# At roughly 60 bytes per vocabulary row this keeps a broadcast near 60 MB.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Persist ``df``, count it, and hint a broadcast only when the count is
+    within ``max_rows``.  Beyond it the join stays a shuffle join, where
+    adaptive execution splits skewed keys."""
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= max_rows else df
