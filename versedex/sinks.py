@@ -24,9 +24,12 @@ def new_version() -> str:
 
 def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (),
             version: str | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and mark it published."""
+    """Write ``df`` as a version of ``table`` and mark it published.
+
+    A named version is rewritten whole if it exists, which makes a retried
+    micro-batch publish the same version again instead of a second one."""
+    writer = df.write.mode("overwrite" if version else "error")
     version = version or new_version()
-    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table}/v={version}")
@@ -45,6 +48,11 @@ def published_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(r["version"] for r in markers)
 
 
+def batch_version(batch_id: int) -> str:
+    """Version name of a streaming micro-batch; sorts in batch order."""
+    return f"{batch_id:020d}"
+
+
 def read_published(spark: SparkSession, table: str, version: str | None = None) -> DataFrame:
     """The newest published version of ``table`` (or the named one)."""
     if version is None:
