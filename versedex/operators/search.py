@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versedex.functions.keywords import extract_keywords, query_key
@@ -27,6 +27,13 @@ DOC_COLUMNS = ("doc_id", "doc_name", "doc_path")
 RESULT_COLUMNS = ("rank", "doc_id", "doc_name", "doc_path", "doc_rank")
 
 
+def exact_sum(col: str = "tf_idf") -> Column:
+    """Sum of weights in fixed-point decimal, which is associative: the score
+    does not depend on the order Spark adds the postings in, so documents with
+    equal weights tie exactly and the tie goes to the smaller id in any plan."""
+    return F.sum(F.col(col).cast("decimal(38,18)")).cast("double")
+
+
 def query_keywords(spark: SparkSession, q: str | None) -> list[str]:
     """Keywords of one query string, by the same expression the batch path uses."""
     row = spark.range(1).select(extract_keywords(F.lit(q).cast("string")).alias("k")).first()
@@ -44,7 +51,7 @@ def score_documents(matches: DataFrame, doc_cols: Sequence[str] = DOC_COLUMNS) -
     """Summed weight per document as ``doc_rank``, best first, ties by id."""
     return (
         matches.groupBy(*doc_cols)
-        .agg(F.sum("tf_idf").alias("doc_rank"))
+        .agg(exact_sum().alias("doc_rank"))
         .orderBy(F.desc("doc_rank"), doc_cols[0])
     )
 
@@ -64,6 +71,51 @@ def search_documents(index: DataFrame, keywords: Sequence[str], k: int = 5,
     return ranked.select("rank", *doc_cols, "doc_rank")
 
 
+# Postings read per keyword before the threshold test of ``search_batch``.
+HEAD_DEPTH = 32
+
+
+def _score_all(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """Exact scores of every document matching each distinct query."""
+    return (
+        terms.join(postings, "token")
+        .groupBy("_qkey", "_kmax", "doc_id")
+        .agg(exact_sum().alias("doc_rank"))
+    )
+
+
+def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
+    """Threshold shortcut: score only the documents in each keyword's top
+    ``depth`` postings, and keep a query's answer only where it is provably
+    exact.  A document outside every head list scores at most the sum, over
+    the query's keywords, of the keyword's weight at rank depth + 1; when the
+    k-th candidate score is above that bound (or every keyword's list fits in
+    its head), no unseen document can enter the top k.  Returns the scored
+    candidates of the queries it settles and the set of queries it does not."""
+    used = postings.join(terms.select("token").distinct(), "token", "left_semi")
+    heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r")
+    bounds = heads.groupBy("token").agg(
+        F.max(F.when(F.col("_r") == depth + 1, F.col("tf_idf"))).alias("_next"))
+    per_query = terms.join(bounds, "token").groupBy("_qkey").agg(
+        F.sum(F.coalesce("_next", F.lit(0.0))).alias("_bound"),
+        F.max(F.col("_next").isNotNull().cast("int")).alias("_open"))
+    cand = (terms.join(heads.where(F.col("_r") <= depth).select("token", "doc_id"), "token")
+            .select("_qkey", "_kmax", "doc_id").distinct())
+    full = (cand.join(terms.select("_qkey", "token"), "_qkey")
+            .join(postings, ["doc_id", "token"])
+            .groupBy("_qkey", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank")))
+    kth = top_k_per_group(full, ["_qkey"], [F.desc("doc_rank"), F.col("doc_id")], "_kmax",
+                          rank_col="_rk", salt_of="doc_id")
+    settled = (
+        kth.groupBy("_qkey", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_rank").alias("_kth"))
+        .join(per_query, "_qkey")
+        .where((F.col("_open") == 0) | ((F.col("_n") >= F.col("_kmax")) & (F.col("_kth") > F.col("_bound"))))
+        .select("_qkey")
+    )
+    done = kth.drop("_rk").join(settled, "_qkey", "left_semi")
+    return done, settled
+
+
 def search_batch(
     index: DataFrame,
     queries: DataFrame,
@@ -72,23 +124,27 @@ def search_batch(
     k_col: str = "k",
     tie_col: str = "doc_id",
     documents: DataFrame | None = None,
+    head_depth: int | None = HEAD_DEPTH,
 ) -> DataFrame:
     """Answer every row of ``queries`` (id, keywords, k): one row per (id, rank).
 
     Rows with no keywords or k <= 0 give nothing.  ``documents`` (doc_id,
     doc_name, doc_path) supplies names; by default they come from the index.
+    With ``head_depth`` set (and ties broken by id), most queries are settled
+    from the keywords' head postings and only the rest are scored in full.
     """
     asks = queries.where((F.size(keywords_col) > 0) & (F.col(k_col) > 0)).select(
         query_id, query_key(keywords_col).alias("_qkey"), F.col(k_col).alias("_k")
     )
     distinct = asks.groupBy("_qkey").agg(F.max("_k").alias("_kmax"))
-    terms = distinct.select("_qkey", "_kmax", F.explode(F.split("_qkey", " ")).alias("token"))
+    terms = distinct.select("_qkey", "_kmax", F.explode(F.split("_qkey", " ")).alias("token")).persist()
     postings = index.select("token", "doc_id", "tf_idf")
-    scored = (
-        terms.join(postings, "token")
-        .groupBy("_qkey", "_kmax", "doc_id")
-        .agg(F.sum("tf_idf").alias("doc_rank"))
-    )
+    if head_depth and tie_col == "doc_id":
+        done, settled = _score_heads(terms, postings, head_depth)
+        rest = terms.join(settled, "_qkey", "left_anti")
+        scored = done.unionByName(_score_all(rest, postings))
+    else:
+        scored = _score_all(terms, postings)
     if tie_col != "doc_id":
         names = (documents if documents is not None else index).select("doc_id", tie_col).distinct()
         scored = scored.join(names, "doc_id")
