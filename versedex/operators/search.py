@@ -90,28 +90,33 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
     exact.  A document outside every head list scores at most the sum, over
     the query's keywords, of the keyword's weight at rank depth + 1; when the
     k-th candidate score is above that bound (or every keyword's list fits in
-    its head), no unseen document can enter the top k.  Returns the scored
+    its head), no unseen document can enter the top k.  A one-keyword query
+    is settled whenever its head holds k postings: the head is already in
+    (weight, id) order, so an unseen posting of equal weight has a larger id.
+    Returns the scored
     candidates of the queries it settles and the set of queries it does not."""
     used = postings.join(terms.select("token").distinct(), "token", "left_semi")
-    heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r")
+    heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r").persist()
     bounds = heads.groupBy("token").agg(
         F.max(F.when(F.col("_r") == depth + 1, F.col("tf_idf"))).alias("_next"))
     per_query = terms.join(bounds, "token").groupBy("_qkey").agg(
         F.sum(F.coalesce("_next", F.lit(0.0))).alias("_bound"),
-        F.max(F.col("_next").isNotNull().cast("int")).alias("_open"))
+        F.max(F.col("_next").isNotNull().cast("int")).alias("_open"),
+        F.count(F.lit(1)).alias("_terms"))
     cand = (terms.join(heads.where(F.col("_r") <= depth).select("token", "doc_id"), "token")
             .select("_qkey", "_kmax", "doc_id").distinct())
     full = (cand.join(terms.select("_qkey", "token"), "_qkey")
             .join(postings, ["doc_id", "token"])
             .groupBy("_qkey", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank")))
     kth = top_k_per_group(full, ["_qkey"], [F.desc("doc_rank"), F.col("doc_id")], "_kmax",
-                          rank_col="_rk", salt_of="doc_id")
+                          rank_col="_rk", salt_of="doc_id").persist()
     settled = (
         kth.groupBy("_qkey", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_rank").alias("_kth"))
         .join(per_query, "_qkey")
-        .where((F.col("_open") == 0) | ((F.col("_n") >= F.col("_kmax")) & (F.col("_kth") > F.col("_bound"))))
+        .where((F.col("_open") == 0) | ((F.col("_n") >= F.col("_kmax")) & (
+            (F.col("_kth") > F.col("_bound") * (1 + 1e-12)) | (F.col("_terms") == 1))))
         .select("_qkey")
-    )
+    ).persist()
     done = kth.drop("_rk").join(settled, "_qkey", "left_semi")
     return done, settled
 
