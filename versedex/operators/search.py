@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versedex.functions.keywords import extract_keywords, query_key
+from versedex.operators.joins import broadcast_if_small
 from versedex.operators.topk import top_k_per_group
 
 DOC_COLUMNS = ("doc_id", "doc_name", "doc_path")
@@ -72,7 +73,7 @@ def search_documents(index: DataFrame, keywords: Sequence[str], k: int = 5,
 
 
 # Postings read per keyword before the threshold test of ``search_batch``.
-HEAD_DEPTH = 32
+HEAD_DEPTH = 20
 
 
 def _score_all(terms: DataFrame, postings: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
     cand = (terms.join(heads.where(F.col("_r") <= depth).select("token", "doc_id"), "token")
             .select("_qkey", "_kmax", "doc_id").distinct())
     full = (cand.join(terms.select("_qkey", "token"), "_qkey")
-            .join(postings, ["doc_id", "token"])
+            .join(broadcast_if_small(postings), ["doc_id", "token"])
             .groupBy("_qkey", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank")))
     kth = top_k_per_group(full, ["_qkey"], [F.desc("doc_rank"), F.col("doc_id")], "_kmax",
                           rank_col="_rk", salt_of="doc_id").persist()
