@@ -14,7 +14,7 @@ from versedex.operators.index import Index, build_index, sorted_index
 from versedex.operators.weighting import assign_doc_ids as assign_ids
 from versedex.operators.weighting import document_frequency as df_counts
 from versedex.operators.weighting import explode_tokens, idf_expr, term_frequency as tf_counts
-from versedex.operators.weighting import tf_idf
+from versedex.operators.weighting import tf_idf, weigh
 from versedex.session import job_dir
 from versedex.sinks import publish, read_published
 from versedex.sources.tables import load_table
@@ -89,13 +89,12 @@ def postings_tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postings_with_documents(spark: SparkSession, root: str) -> DataFrame:
-    """TF-IDF rows with the file's columns and words.  Postings and documents
-    share the id partitioning, so the join needs no further shuffle."""
-    files = lyric_files(spark, root).repartition("doc_id")
-    docs = analyzed_corpus(files, keep=("doc_id", "collection_id", "doc_name", "doc_path",
-                                        "size_bytes", "modified_at"))
-    idx = build_index(files)
-    weights = idx.postings.select("doc_id", "token", "tf", "df", "idf", "tf_idf")
+    """TF-IDF rows with the file's columns and words.  The corpus is analyzed
+    once; postings and documents share its id partitioning, so attaching the
+    document columns needs no further shuffle."""
+    docs = analyzed_corpus(lyric_files(spark, root), keep=(
+        "doc_id", "collection_id", "doc_name", "doc_path", "size_bytes", "modified_at"))
+    weights = weigh(docs, "words", ("doc_id",))
     return weights.join(docs.drop("n_raw"), "doc_id").select(
         "doc_id", "token", "tf", "df", "idf", "tf_idf", "collection_id", "doc_name", "doc_path",
         "size_bytes", "modified_at", "words",
