@@ -1,6 +1,5 @@
 """Each job with reference SQL gives the same rows as DuckDB over the same tables."""
 
-import math
 
 import duckdb
 import pytest
