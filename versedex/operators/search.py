@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from versedex.functions.keywords import extract_keywords, query_key
 from versedex.operators.joins import broadcast_if_small
 from versedex.operators.topk import top_k_per_group
+from versedex.session import pin
 
 DOC_COLUMNS = ("doc_id", "doc_name", "doc_path")
 RESULT_COLUMNS = ("rank", "doc_id", "doc_name", "doc_path", "doc_rank")
@@ -119,7 +120,7 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
         .select("_qkey")
     ).persist()
     done = kth.drop("_rk").join(settled, "_qkey", "left_semi")
-    return done, settled
+    return done, settled, [heads, kth, settled]
 
 
 def search_batch(
@@ -138,6 +139,7 @@ def search_batch(
     doc_name, doc_path) supplies names; by default they come from the index.
     With ``head_depth`` set (and ties broken by id), most queries are settled
     from the keywords' head postings and only the rest are scored in full.
+    The answers are checkpointed, so the call runs the search.
     """
     asks = queries.where((F.size(keywords_col) > 0) & (F.col(k_col) > 0)).select(
         query_id, query_key(keywords_col).alias("_qkey"), F.col(k_col).alias("_k")
@@ -145,8 +147,10 @@ def search_batch(
     distinct = asks.groupBy("_qkey").agg(F.max("_k").alias("_kmax"))
     terms = distinct.select("_qkey", "_kmax", F.explode(F.split("_qkey", " ")).alias("token")).persist()
     postings = index.select("token", "doc_id", "tf_idf")
+    held = [terms]
     if head_depth and tie_col == "doc_id":
-        done, settled = _score_heads(terms, postings, head_depth)
+        done, settled, more = _score_heads(terms, postings, head_depth)
+        held += more
         rest = terms.join(settled, "_qkey", "left_anti")
         scored = done.unionByName(_score_all(rest, postings))
     else:
@@ -161,11 +165,16 @@ def search_batch(
     if tie_col != "doc_id":
         best = best.drop(tie_col)
     named = best.join(docs.select(*DOC_COLUMNS), "doc_id")
-    return (
+    answers = (
         asks.join(named, "_qkey")
         .where(F.col("rank") <= F.col("_k"))
         .select(query_id, "rank", *DOC_COLUMNS, "doc_rank")
     )
+    # Pin the answers on reliable storage, then release the intermediates.
+    result = pin(answers)
+    for frame in held:
+        frame.unpersist()
+    return result
 
 
 def number_results(results: DataFrame, pos_col: str = "rank") -> DataFrame:
