@@ -43,7 +43,8 @@ EXACT = (
     "collection_summary", "document_length_stats", "stop_word_candidates", "dedupe_file_changes",
     "late_change_report", "check_references", "judge_agreement", "resolve_genre_labels",
     "exact_duplicate_documents", "keyword_popularity_daily", "client_daily_usage", "top_queries",
-    "zero_result_queries", "validate_lyric_files", "strip_contractions",
+    "zero_result_queries", "validate_lyric_files", "strip_contractions", "client_search_sessions",
+    "keyword_coverage_daily", "trending_keywords_weekly",
 )
 
 
