@@ -73,3 +73,24 @@ def test_name_conflicts_match_reference_sql(spark, data_dir):
                  quality.doc_name_conflicts(spark, root).collect())
     want = sorted(duck(root, render("doc_name_counts")))
     assert got == want
+
+
+def test_search_log_answers_match_reference_sql(spark, data_dir):
+    """Scores agree within 1e-9; documents may differ only among scores equal
+    (within 1e-9) to the last one returned, where summation order decides."""
+    root = f"{data_dir}/sf0.01"
+    got, want = {}, {}
+    for r in search.search_query_log(spark, root).collect():
+        got.setdefault(r["log_id"], []).append((r["rank"], r["doc_id"], r["doc_rank"]))
+    for log_id, rank, doc_id, _, _, score in duck(root, render("search_query_log")):
+        want.setdefault(log_id, []).append((rank, doc_id, score))
+    assert set(got) == set(want)
+    for log_id, rows_w in want.items():
+        a, b = sorted(got[log_id]), sorted(rows_w)
+        assert len(a) == len(b)
+        for (_, _, sa), (_, _, sb) in zip(a, b):
+            assert abs(sa - sb) <= 1e-9 * max(1.0, abs(sb))
+        last = b[-1][2]
+        firm_a = {d for _, d, s in a if abs(s - last) > 1e-9 * max(1.0, abs(last))}
+        firm_b = {d for _, d, s in b if abs(s - last) > 1e-9 * max(1.0, abs(last))}
+        assert firm_a == firm_b

@@ -1,6 +1,6 @@
 -- Distinct log rows with their keyword lists (first occurrence kept).
 clean AS (
-  SELECT log_id, client_id, user_input, asked_at,
+  SELECT log_id, client_id, user_input, max_results, collection_id, asked_at, logged_at,
          list_filter(pieces, lambda x, i: list_position(pieces, x) = i) AS keywords
   FROM (
     SELECT *, list_filter(list_transform(
