@@ -65,9 +65,10 @@ def analyzed_corpus(
     """
     spread = docs.repartition(num_partitions, id_col) if num_partitions else docs.repartition(id_col)
     raw = tokenize(strip_punctuation(strip_contractions(F.col(text_col), patterns)))
-    staged = spread.select(
-        *keep,
-        F.struct(F.size(raw).alias("n_raw"), remove_stop_words(raw, stop_words).alias("words")).alias("_a"),
-    ).select(*keep, "_a.n_raw", "_a.words")
+    # Raw tokens are projected first: Catalyst does not inline an expensive
+    # expression that the next projection uses twice, so the regex chain runs once.
+    staged = spread.select(*keep, raw.alias("_raw")).select(
+        *keep, F.size("_raw").alias("n_raw"), remove_stop_words("_raw", stop_words).alias("words")
+    )
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     return staged.where(F.col("n_raw") > 0)
