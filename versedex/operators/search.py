@@ -99,13 +99,16 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
     candidates of the queries it settles and the set of queries it does not."""
     used = postings.join(terms.select("token").distinct(), "token", "left_semi")
     heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r").persist()
-    bounds = heads.groupBy("token").agg(
-        F.max(F.when(F.col("_r") == depth + 1, F.col("tf_idf"))).alias("_next"))
-    per_query = terms.join(bounds, "token").groupBy("_qkey").agg(
-        F.sum(F.coalesce("_next", F.lit(0.0))).alias("_bound"),
-        F.max(F.col("_next").isNotNull().cast("int")).alias("_open"),
+    # Each query reads min(depth, 2k) postings per keyword; its bound is the
+    # weight just past that depth.
+    qterms = terms.withColumn("_dq", F.least(F.lit(depth), F.col("_kmax") * 2))
+    nexts = qterms.join(heads, (qterms["token"] == heads["token"]) & (heads["_r"] == qterms["_dq"] + 1), "left")
+    per_query = nexts.groupBy("_qkey").agg(
+        F.sum(F.coalesce(heads["tf_idf"], F.lit(0.0))).alias("_bound"),
+        F.max(heads["tf_idf"].isNotNull().cast("int")).alias("_open"),
         F.count(F.lit(1)).alias("_terms"))
-    cand = (terms.join(heads.where(F.col("_r") <= depth).select("token", "doc_id"), "token")
+    cand = (qterms.join(heads.select("token", "doc_id", "_r"), "token")
+            .where(F.col("_r") <= F.col("_dq"))
             .select("_qkey", "_kmax", "doc_id").distinct())
     full = (cand.join(terms.select("_qkey", "token"), "_qkey")
             .join(broadcast_if_small(postings), ["doc_id", "token"])
