@@ -87,16 +87,18 @@ def _score_all(terms: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
-    """Threshold shortcut: score only the documents in each keyword's top
-    ``depth`` postings, and keep a query's answer only where it is provably
-    exact.  A document outside every head list scores at most the sum, over
-    the query's keywords, of the keyword's weight at rank depth + 1; when the
-    k-th candidate score is above that bound (or every keyword's list fits in
-    its head), no unseen document can enter the top k.  A one-keyword query
-    is settled whenever its head holds k postings: the head is already in
-    (weight, id) order, so an unseen posting of equal weight has a larger id.
-    Returns the scored
-    candidates of the queries it settles and the set of queries it does not."""
+    """Threshold shortcut: score only the documents in each keyword's head
+    postings, and keep a query's answer only where it is provably exact.
+
+    A query reads min(depth, 2k) postings per keyword.  A document outside
+    all of its heads scores at most the sum, over the query's keywords, of the
+    keyword's weight just past that depth; when the k-th candidate score is
+    above that bound (or every keyword's list fits in its head), no unseen
+    document can enter the top k.  A one-keyword query is settled whenever its
+    head holds k postings: the head is already in (weight, id) order, so an
+    unseen posting of equal weight has a larger id.  Returns the scored
+    candidates of the queries it settles, the set of settled queries, and the
+    persisted frames to release afterwards."""
     used = postings.join(terms.select("token").distinct(), "token", "left_semi")
     heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r").persist()
     # Each query reads min(depth, 2k) postings per keyword; its bound is the
