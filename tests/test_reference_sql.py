@@ -75,14 +75,16 @@ def test_name_conflicts_match_reference_sql(spark, data_dir):
     assert got == want
 
 
-def test_search_log_answers_match_reference_sql(spark, data_dir):
+@pytest.mark.parametrize("name", ["search_query_log", "search_within_collection"])
+def test_search_answers_match_reference_sql(spark, data_dir, name):
     """Scores agree within 1e-9; documents may differ only among scores equal
     (within 1e-9) to the last one returned, where summation order decides."""
     root = f"{data_dir}/sf0.01"
     got, want = {}, {}
-    for r in search.search_query_log(spark, root).collect():
+    job = {"search_query_log": search.search_query_log, "search_within_collection": search.search_within_collection}
+    for r in job[name](spark, root).collect():
         got.setdefault(r["log_id"], []).append((r["rank"], r["doc_id"], r["doc_rank"]))
-    for log_id, rank, doc_id, _, _, score in duck(root, render("search_query_log")):
+    for log_id, rank, doc_id, _, _, score in duck(root, render(name)):
         want.setdefault(log_id, []).append((rank, doc_id, score))
     assert set(got) == set(want)
     for log_id, rows_w in want.items():

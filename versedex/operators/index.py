@@ -48,12 +48,13 @@ def build_index(
 ) -> Index:
     """Analyze and weigh ``files`` keyed by a unique ``doc_id``.
 
-    The index rows carry name and path through the term-frequency aggregate
-    (they are functions of the id), so no join back to the documents is needed.
+    The index rows carry the ``keep`` columns (name, path, and any other
+    per-document column such as the collection) through the term-frequency
+    aggregate; they are functions of the id, so no join back is needed.
     """
     docs = analyzed_corpus(files, text_col, keep, "doc_id", patterns, stop_words, num_partitions)
     n = docs.count()
-    postings = weigh(docs, "words", ("doc_id", "doc_name", "doc_path"), n).persist()
+    postings = weigh(docs, "words", tuple(keep), n).persist()
     return Index(docs=docs, n=n, postings=postings)
 
 
