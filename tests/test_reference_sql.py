@@ -96,3 +96,23 @@ def test_search_answers_match_reference_sql(spark, data_dir, name):
         firm_a = {d for _, d, s in a if abs(s - last) > 1e-9 * max(1.0, abs(last))}
         firm_b = {d for _, d, s in b if abs(s - last) > 1e-9 * max(1.0, abs(last))}
         assert firm_a == firm_b
+
+
+def test_collection_term_profile_matches_reference_sql(spark, data_dir):
+    """Weights by rank agree within 1e-9; tokens may differ only among weights
+    tied with the last one kept."""
+    root = f"{data_dir}/sf0.01"
+    got, want = {}, {}
+    for r in stats.collection_term_profile(spark, root).collect():
+        got.setdefault(r[0], []).append((r[1], r[2], r[3]))
+    for r in duck(root, render("collection_term_profile")):
+        want.setdefault(r[0], []).append((r[1], r[2], r[3]))
+    assert set(got) == set(want)
+    for cid, rows_w in want.items():
+        a, b = sorted(got[cid]), sorted(rows_w)
+        assert [x[0] for x in a] == [x[0] for x in b]
+        for (_, _, wa), (_, _, wb) in zip(a, b):
+            assert abs(wa - wb) <= 1e-9 * max(1.0, abs(wb))
+        last = b[-1][2]
+        tol = 1e-9 * max(1.0, abs(last))
+        assert {t for _, t, w in a if abs(w - last) > tol} == {t for _, t, w in b if abs(w - last) > tol}

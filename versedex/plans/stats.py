@@ -142,3 +142,13 @@ def genre_term_profile(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     per_genre = weights.groupBy("genre", "token").agg(exact_sum().alias("weight"))
     ranked = top_k_per_group(per_genre, ["genre"], [F.desc("weight"), F.col("token")], k)
     return ranked.select("genre", "rank", "token", "weight")
+
+
+def collection_term_profile(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Describe each collection (folder) by the twenty tokens carrying the most
+    TF-IDF weight in its files, weights from the whole corpus.  The collection
+    rides through the index build as a per-document key, so no join is needed."""
+    idx = build_index(lyric_files(spark, root), keep=("doc_id", "doc_name", "doc_path", "collection_id"))
+    per = idx.postings.groupBy("collection_id", "token").agg(exact_sum().alias("weight"))
+    ranked = top_k_per_group(per, ["collection_id"], [F.desc("weight"), F.col("token")], k)
+    return ranked.select("collection_id", "rank", "token", "weight")
