@@ -46,6 +46,7 @@ def keyword_uses(clean: DataFrame) -> DataFrame:
 
 
 def keyword_popularity_daily(clean: DataFrame) -> DataFrame:
+    """Distinct log rows using each keyword, per UTC day of the query."""
     return (
         keyword_uses(clean)
         .groupBy(utc_date("asked_at").alias("log_date"), "keyword")
@@ -66,6 +67,7 @@ def top_queries(clean: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def client_daily_usage(clean: DataFrame) -> DataFrame:
+    """Per client and UTC day: queries, blank queries and distinct keywords."""
     day = utc_date("asked_at").alias("log_date")
     rows = clean.groupBy("client_id", day).agg(
         F.count(F.lit(1)).alias("queries"), F.sum(F.col("blank").cast("long")).alias("blank")

@@ -21,6 +21,7 @@ NUM_FEATURES = 1 << 18
 
 
 def tfidf_features(words_col: str = "words") -> list:
+    """Hashed term counts reweighted by IDF, as the ``features`` column."""
     return [
         HashingTF(inputCol=words_col, outputCol="_tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="_tf", outputCol="features"),

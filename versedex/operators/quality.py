@@ -48,6 +48,7 @@ def dangling_references(source: DataFrame, column: str, targets: DataFrame, targ
 
 
 def check_references(files, collections, changes, log, grades, tags) -> DataFrame:
+    """Dangling collection and document references in every table that holds one."""
     colls = broadcast_if_small(collections.select("collection_id"))
     return (
         dangling_references(files, "collection_id", colls, "collection_id", "lyric_files.collection_id")
@@ -108,6 +109,7 @@ def resolve_genre_labels(tags: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def judge_agreement(grades: DataFrame) -> DataFrame:
+    """Per query, pairs graded twice or more, how many disagree, and the widest spread."""
     pairs = (
         grades.where(F.col("grade").isNotNull())
         .groupBy("query_text", "doc_id")

@@ -21,6 +21,7 @@ from versedex.sources.tables import load_table
 
 
 def lyric_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lyric file snapshot under ``root``."""
     return load_table(spark, root, "lyric_files")
 
 
@@ -35,49 +36,60 @@ def analyzed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_contractions(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's text with contractions and possessives deleted (analyzer step 1)."""
     return lyric_files(spark, root).select("doc_id", strip_contractions_col("raw_text").alias("no_abbr"))
 
 
 def strip_punctuation(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's text after steps 1 and 2: contractions, then ASCII punctuation deleted."""
     text = strip_punctuation_col(strip_contractions_col("raw_text"))
     return lyric_files(spark, root).select("doc_id", text.alias("no_punct"))
 
 
 def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's raw tokens (steps 1-3) and their count."""
     return with_raw_words(lyric_files(spark, root)).select("doc_id", "raw_words", "n_raw")
 
 
 def drop_empty_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Files with at least one raw token: the documents counted in N."""
     raw = with_raw_words(lyric_files(spark, root)).select("doc_id", "raw_words", "n_raw")
     return raw.where(F.col("n_raw") > 0).select("doc_id", "raw_words")
 
 
 def analyze_text(spark: SparkSession, root: str) -> DataFrame:
+    """Word lists of the kept files, the input of every index."""
     return analyzed(spark, root).select("doc_id", "doc_name", "doc_path", "words")
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-split token arrays with stop words removed, order, case and repeats kept."""
     lists = load_table(spark, root, "token_lists")
     return lists.select("list_id", remove_stop_words_col("document").alias("words"))
 
 
 def token_occurrences(spark: SparkSession, root: str) -> DataFrame:
+    """One row per kept word with its position in the file's word list."""
     return analyzed(spark, root).select("doc_id", F.posexplode("words").alias("pos", "token"))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each token in each analyzed file."""
     return tf_counts(analyzed(spark, root))
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Number of analyzed files containing each token."""
     return df_counts(tf_counts(analyzed(spark, root)))
 
 
 def corpus_size(spark: SparkSession, root: str) -> DataFrame:
+    """N, the number of files kept by the analyzer."""
     return analyzed(spark, root).agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary_idf(spark: SparkSession, root: str) -> DataFrame:
+    """Each token's document frequency and smoothed IDF."""
     idx = lyric_index(spark, root)
     return idx.postings.groupBy("token").agg(F.count(F.lit(1)).alias("df")).withColumn(
         "idf", idf_expr(idx.n, "df")
@@ -85,6 +97,7 @@ def vocabulary_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postings_tf_idf(spark: SparkSession, root: str) -> DataFrame:
+    """The full TF-IDF table: tf, df, idf and tf_idf per (file, token)."""
     return lyric_index(spark, root).postings.select("doc_id", "token", "tf", "df", "idf", "tf_idf")
 
 
@@ -112,11 +125,13 @@ def index_lyric_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_doc_ids(spark: SparkSession, root: str) -> DataFrame:
+    """A unique, pinned 64-bit id for every token list."""
     lists = load_table(spark, root, "token_lists").select("list_id")
     return assign_ids(lists)
 
 
 def weigh_token_lists(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF of pre-split token arrays, keyed by list id, other columns carried through."""
     lists = load_table(spark, root, "token_lists")
     return tf_idf(lists, key_col="list_id").select(
         "doc_id", "token", "tf", "df", "idf", "tf_idf", "document", "batch_tag"
@@ -167,10 +182,12 @@ def write_index_per_collection(spark: SparkSession, files: DataFrame, table: str
 
 
 def index_per_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Each collection indexed as its own corpus, written per collection so a rerun resumes."""
     table = job_dir(spark, "index_per_collection")
     out = write_index_per_collection(spark, lyric_files(spark, root), table)
     return out.select("collection_id", "doc_id", "doc_name", "doc_path", "token", "tf_idf")
 
 
 def explode_words(spark: SparkSession, root: str) -> DataFrame:
+    """One row per kept word occurrence."""
     return explode_tokens(analyzed(spark, root))

@@ -27,8 +27,10 @@ def genre_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_document_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each analyzed file's cluster among eight, by k-means on unit TF-IDF vectors."""
     return ml.kmeans_clusters(analyzed(spark, root).select("doc_id", "words"))
 
 
 def lda_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Each analyzed file's mixture over eight LDA topics."""
     return ml.lda_topics(analyzed(spark, root).select("doc_id", "words"))

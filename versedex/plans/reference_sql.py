@@ -22,6 +22,7 @@ def _stop_list_literal() -> str:
 
 
 def render(name: str) -> str:
+    """The SQL text of one reference query, with shared fragments and the stop list filled in."""
     text = (_DIR / f"{name}.sql").read_text()
     fragments = {"{{ANALYZED}}": "_analyzed", "{{KEYWORDS}}": "_keywords"}
     for mark, frag in fragments.items():
@@ -34,6 +35,7 @@ def render(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all reference queries."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
@@ -49,4 +51,5 @@ EXACT = (
 
 
 def oracle_queries() -> dict[str, str]:
+    """Reference SQL of the jobs whose results carry no floating-point sums."""
     return {name: render(name) for name in EXACT}

@@ -16,6 +16,7 @@ from versedex.sources.tables import load_table
 
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the corpus and its index in one row."""
     files = lyric_files(spark, root)
     idx = build_index(files)
     docs = idx.docs.agg(
@@ -36,6 +37,7 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Files, documents, tokens, vocabulary and bytes per collection."""
     files = lyric_files(spark, root)
     colls = load_table(spark, root, "collections").select("collection_id", "code")
     per_files = files.groupBy("collection_id").agg(
@@ -94,6 +96,7 @@ def posting_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_word_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens that survive stop-word removal yet occur in half the files or more."""
     idx = lyric_index(spark, root)
     n = idx.n
     df = idx.postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
@@ -101,6 +104,7 @@ def stop_word_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct tokens per collection."""
     docs = analyzed_corpus(lyric_files(spark, root), keep=("collection_id", "doc_id"))
     return (docs.select("collection_id", F.explode_outer("words").alias("token"))
             .groupBy("collection_id")
@@ -120,6 +124,7 @@ def approx_top_tokens(spark: SparkSession, root: str, limit: int = 50) -> DataFr
 
 
 def approx_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Estimated median, 90th and 99th percentile word counts per collection."""
     docs = analyzed_corpus(lyric_files(spark, root), keep=("collection_id", "doc_id"))
     q = F.percentile_approx(F.size("words").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return docs.groupBy("collection_id").agg(q.alias("_q")).select(
@@ -128,12 +133,14 @@ def approx_length_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 
 
 def top_terms_per_document(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each file's ten highest-weighted tokens."""
     idx = lyric_index(spark, root)
     ranked = top_k_per_group(idx.table, ["doc_id"], [F.desc("tf_idf"), F.col("token")], k)
     return ranked.select("doc_id", "rank", "token", "tf_idf")
 
 
 def genre_term_profile(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Each genre's twenty tokens carrying the most TF-IDF weight."""
     from versedex.operators.quality import resolve_genre_labels
 
     idx = lyric_index(spark, root)

@@ -19,6 +19,7 @@ _MARKERS = "_published"
 
 
 def new_version() -> str:
+    """A version name that sorts in creation order."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -41,6 +42,7 @@ def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (),
 
 
 def published_versions(spark: SparkSession, table: str) -> list[str]:
+    """Published versions of ``table``, oldest first."""
     try:
         markers = spark.read.json(f"{table}/{_MARKERS}/*").select("version").distinct().collect()
     except Exception:  # no marker yet

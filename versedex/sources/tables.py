@@ -21,6 +21,7 @@ LYRIC_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table's Parquet dataset under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
