@@ -63,3 +63,41 @@ def test_estimates_within_their_bounds(spark, root):
     for r in stats.approx_vocabulary_size(spark, root).collect():
         n = len(vocab[r["collection_id"]])
         assert abs(r["vocabulary_estimate"] - n) <= 0.05 * n
+
+
+def test_length_quantiles_within_rank_allowance(spark, root):
+    docs = corpus.analyze_text(spark, root).join(
+        spark.read.parquet(f"{root}/lyric_files.parquet").select("doc_id", "collection_id"), "doc_id").collect()
+    lengths = collections.defaultdict(list)
+    for r in docs:
+        lengths[r["collection_id"]].append(len(r["words"]))
+    for r in stats.approx_length_quantiles(spark, root).collect():
+        values = sorted(lengths[r["collection_id"]])
+        n = len(values)
+        for q, got in ((0.5, r["q50"]), (0.9, r["q90"]), (0.99, r["q99"])):
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks, (q, got)
+            target = q * n
+            assert min(abs(i - target) for i in range(ranks[0], ranks[-1] + 2)) <= 0.01 * n + 1
+
+
+def test_genre_profile_matches_brute_force(spark, root):
+    from versedex.plans import quality
+
+    labels = {r["doc_id"]: r["genre"] for r in quality.resolve_genre_labels(spark, root).collect()}
+    weight = collections.defaultdict(float)
+    for r in corpus.lyric_index(spark, root).table.collect():
+        if r["doc_id"] in labels:
+            weight[(labels[r["doc_id"]], r["token"])] += r["tf_idf"]
+    per = collections.defaultdict(list)
+    for (g, t), w in weight.items():
+        per[g].append((-w, t.encode("utf-8"), t))
+    got = {(r["genre"], r["rank"]): (r["token"], r["weight"]) for r in stats.genre_term_profile(spark, root).collect()}
+    for g, lst in per.items():
+        top = sorted(lst)[:20]
+        for i, (w, _, t) in enumerate(top):
+            gt, gw = got[(g, i + 1)]
+            assert abs(gw + w) <= 1e-9 * max(1.0, abs(w))
+            tied = [x for x in lst if abs(x[0] - w) <= 1e-9 * max(1.0, abs(w))]
+            assert gt == t or len(tied) > 1
+    assert len(got) == sum(min(20, len(v)) for v in per.values())
