@@ -32,8 +32,8 @@ MIXTURE = "mixture"
 LABELLED = 20_000
 #: Words kept for each domain: those that lean most towards it.
 MARKERS = 60
-#: At white space, stops and commas, and where letters meet other marks.
-_BETWEEN = r"[\s.,]+|(?<=\p{L})(?=[^\p{L}\s.,])"
+#: At white space, stops and commas; other marks stay with their word, as signs of clutter.
+_BETWEEN = r"[ \t-\r.,]+"
 
 
 @dataclass(frozen=True)
@@ -109,8 +109,9 @@ def fit_rates(mixed: DataFrame, shares: list[float], total: float | None = None,
     ``shares`` are the target parts of the domains, in the order of the
     probabilities; ``total`` is the number of words wanted, by default what the
     domains with a target hold.  No document is taken more than ``most`` times,
-    even if a target is then missed.  Steps end when every domain misses its target
-    by less than ``tolerance`` of its present size."""
+    even if a target is then missed.  Steps end when they no longer
+    change any miss by ``tolerance`` of the domain's size; hard targets may leave
+    a miss, since domains overlap."""
     mixed = keep(mixed, "mixture")
     part = F.col(f"{MIXTURE}.domains")
 
@@ -128,13 +129,15 @@ def fit_rates(mixed: DataFrame, shares: list[float], total: float | None = None,
         return [x or 0.0 for x in row]
 
     steps: list[list[float]] = []
+    before = [math.inf] * len(shares)
     sizes = present = totals(steps)
     total = total or sum(size for size, share in zip(sizes, shares, strict=True) if share)
     while len(steps) < max_steps:
         misses = [(now - total * share / sum(shares)) / size if size else 0.0
                   for now, share, size in zip(present, shares, sizes, strict=True)]
-        if max(map(abs, misses)) < tolerance:
+        if max(abs(miss - last) for miss, last in zip(misses, before, strict=True)) < tolerance:
             break
+        before = misses
         steps.append(misses)
         present = totals(steps)
     return mixed.withColumn(MIXTURE, F.col(MIXTURE).withField("rate", rate(steps)))
