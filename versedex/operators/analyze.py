@@ -1,19 +1,16 @@
 """The analyzer over DataFrames: raw text to word lists.
 
 ``prepare_words`` adds ``raw_words``/``n_raw``/``words`` to any DataFrame with a
-text column.  ``analyzed_corpus`` is the form every index build uses: it
-spreads the documents over the cluster by ``doc_id``, keeps the words and the
-raw token count, persists the result and only then drops documents without raw
-tokens.  Filtering after the persist keeps the regex chain from being copied
-into the filter by predicate pushdown, and the ``doc_id`` partitioning lets the
-term-frequency aggregate run without a further shuffle.
+text column.  ``analyzed_corpus`` is the form every index build uses.  It
+analyzes texts where they are read, without a shuffle, and caches nothing, so
+its result always reflects the files as they are.  A caller that passes over the
+words more than once persists ``analyzed_files`` and releases it afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,25 +47,28 @@ def prepare_words(
     )
 
 
-def analyzed_corpus(
+def analyzed_files(
     docs: DataFrame,
     text_col: str = "raw_text",
     keep: Sequence[str] = ("doc_id", "doc_name", "doc_path"),
-    id_col: str = "doc_id",
     patterns: Sequence[str] | None = None,
     stop_words: Iterable[str] | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Kept documents as ``keep + [n_raw, words]``, hash-partitioned by id and persisted.
-
-    The caller releases it with ``unpersist()`` when done.
-    """
-    spread = docs.repartition(num_partitions, id_col) if num_partitions else docs.repartition(id_col)
+    """All documents as ``keep + [n_raw, words]``, with those that have no raw tokens."""
     raw = tokenize(strip_punctuation(strip_contractions(F.col(text_col), patterns)))
     # Raw tokens are projected first: Catalyst does not inline an expensive
     # expression that the next projection uses twice, so the regex chain runs once.
-    staged = spread.select(*keep, raw.alias("_raw")).select(
+    return docs.select(*keep, raw.alias("_raw")).select(
         *keep, F.size("_raw").alias("n_raw"), remove_stop_words("_raw", stop_words).alias("words")
     )
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    return staged.where(F.col("n_raw") > 0)
+
+
+def analyzed_corpus(
+    docs: DataFrame,
+    text_col: str = "raw_text",
+    keep: Sequence[str] = ("doc_id", "doc_name", "doc_path"),
+    patterns: Sequence[str] | None = None,
+    stop_words: Iterable[str] | None = None,
+) -> DataFrame:
+    """Documents with at least one raw token as ``keep + [n_raw, words]``."""
+    return analyzed_files(docs, text_col, keep, patterns, stop_words).where(F.col("n_raw") > 0)

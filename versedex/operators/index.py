@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versedex.operators.analyze import analyzed_corpus
+from versedex.operators.analyze import analyzed_files
 from versedex.operators.weighting import weigh
 
 INDEX_COLUMNS = ("doc_id", "doc_name", "doc_path", "token", "tf_idf")
@@ -22,11 +22,12 @@ INDEX_COLUMNS = ("doc_id", "doc_name", "doc_path", "token", "tf_idf")
 
 @dataclass
 class Index:
-    """An index and the persisted corpus it was built from."""
+    """An index and the corpus it was built from, both persisted until ``release``."""
 
     docs: DataFrame  # kept documents: doc_id, doc_name, doc_path, ..., n_raw, words
     n: int  # N, the number of kept documents
     postings: DataFrame  # doc_id, doc_name, doc_path, token, tf, df, idf, tf_idf
+    analyzed: DataFrame  # what is persisted of the corpus
 
     @property
     def table(self) -> DataFrame:
@@ -35,7 +36,7 @@ class Index:
 
     def release(self) -> None:
         self.postings.unpersist()
-        self.docs.unpersist()
+        self.analyzed.unpersist()
 
 
 def build_index(
@@ -44,7 +45,6 @@ def build_index(
     keep: Sequence[str] = ("doc_id", "doc_name", "doc_path"),
     patterns: Sequence[str] | None = None,
     stop_words: Iterable[str] | None = None,
-    num_partitions: int | None = None,
 ) -> Index:
     """Analyze and weigh ``files`` keyed by a unique ``doc_id``.
 
@@ -52,10 +52,12 @@ def build_index(
     per-document column such as the collection) through the term-frequency
     aggregate; they are functions of the id, so no join back is needed.
     """
-    docs = analyzed_corpus(files, text_col, keep, "doc_id", patterns, stop_words, num_partitions)
+    # Persisting before the filter keeps the regex chain from being copied into it.
+    analyzed = analyzed_files(files, text_col, keep, patterns, stop_words).persist()
+    docs = analyzed.where(F.col("n_raw") > 0)
     n = docs.count()
     postings = weigh(docs, "words", tuple(keep), n).persist()
-    return Index(docs=docs, n=n, postings=postings)
+    return Index(docs=docs, n=n, postings=postings, analyzed=analyzed)
 
 
 def sorted_index(index: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versedex.operators.analyze import with_raw_words
-from versedex.operators.joins import broadcast_if_small
 
 GENRES = ("folk", "country", "blues", "gospel", "rock", "pop", "ballad", "lullaby")
 
@@ -49,7 +48,7 @@ def dangling_references(source: DataFrame, column: str, targets: DataFrame, targ
 
 def check_references(files, collections, changes, log, grades, tags) -> DataFrame:
     """Dangling collection and document references in every table that holds one."""
-    colls = broadcast_if_small(collections.select("collection_id"))
+    colls = collections.select("collection_id")
     return (
         dangling_references(files, "collection_id", colls, "collection_id", "lyric_files.collection_id")
         .unionByName(dangling_references(changes, "collection_id", colls, "collection_id",

@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versedex.operators.joins import broadcast_if_small
 from versedex.session import pin
 
 
@@ -87,7 +86,7 @@ def vocabulary(tf: DataFrame, n: int, token_col: str = "token", df_col: str = "d
 def join_tf_idf(tf: DataFrame, vocab: DataFrame, token_col: str = "token", tf_col: str = "tf",
                 idf_col: str = "idf", tf_idf_col: str = "tf_idf") -> DataFrame:
     """Left join of term frequencies to the vocabulary, then tf * idf."""
-    return tf.join(broadcast_if_small(vocab), token_col, "left").withColumn(
+    return tf.join(vocab, token_col, "left").withColumn(
         tf_idf_col, F.col(tf_col) * F.col(idf_col)
     )
 
@@ -126,7 +125,6 @@ def tf_idf(
         docs = documents.withColumnRenamed(key_col, doc_id_col)
     else:
         docs = assign_doc_ids(documents, doc_id_col)
-    docs = docs.repartition(doc_id_col).persist()
     n = corpus_size(docs)
     tf = term_frequency(docs, document_col, (doc_id_col,), token_col, tf_col)
     vocab = vocabulary(tf, n, token_col, df_col, idf_col)

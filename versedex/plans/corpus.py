@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +10,10 @@ from versedex.functions.text import remove_stop_words as remove_stop_words_col
 from versedex.functions.text import strip_contractions as strip_contractions_col
 from versedex.functions.text import strip_punctuation as strip_punctuation_col
 from versedex.operators.analyze import analyzed_corpus, with_raw_words
-from versedex.operators.joins import broadcast_if_small
 from versedex.operators.index import Index, build_index, sorted_index
 from versedex.operators.weighting import assign_doc_ids as assign_ids
 from versedex.operators.weighting import document_frequency as df_counts
-from versedex.operators.weighting import explode_tokens, idf_expr, term_frequency as tf_counts
+from versedex.operators.weighting import idf_expr, term_frequency as tf_counts
 from versedex.operators.weighting import tf_idf, weigh
 from versedex.session import job_dir
 from versedex.sinks import publish, read_published
@@ -147,7 +147,7 @@ def per_collection_index(files: DataFrame) -> DataFrame:
     n = docs.groupBy("collection_id").agg(F.count(F.lit(1)).alias("_n"))
     tf = tf_counts(docs, keys=("collection_id", "doc_id", "doc_name", "doc_path"))
     df = tf.groupBy("collection_id", "token").agg(F.count(F.lit(1)).alias("_df"))
-    vocab = df.join(broadcast_if_small(n), "collection_id").withColumn("_idf", idf_expr(F.col("_n"), "_df"))
+    vocab = df.join(n, "collection_id").withColumn("_idf", idf_expr(F.col("_n"), "_df"))
     out = tf.join(vocab, ["collection_id", "token"]).select(
         "collection_id", "doc_id", "doc_name", "doc_path", "token",
         (F.col("tf") * F.col("_idf")).alias("tf_idf"),
@@ -165,8 +165,9 @@ def write_index_per_collection(spark: SparkSession, files: DataFrame, table: str
     try:
         marks = spark.read.json(f"{table}/_done/*").select("collection_id").collect()
         done = {r["collection_id"] for r in marks}
-    except Exception:  # nothing written yet
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything but nothing written yet
+            raise
     todo = files.where(~F.col("collection_id").isin(list(done))) if done else files
     index = per_collection_index(todo).persist()
     # Collection ids only: one small row per folder.
@@ -185,9 +186,4 @@ def index_per_collection(spark: SparkSession, root: str) -> DataFrame:
     """Each collection indexed as its own corpus, written per collection so a rerun resumes."""
     table = job_dir(spark, "index_per_collection")
     out = write_index_per_collection(spark, lyric_files(spark, root), table)
-    return out.select("collection_id", "doc_id", "doc_name", "doc_path", "token", "tf_idf")
-
-
-def explode_words(spark: SparkSession, root: str) -> DataFrame:
-    """One row per kept word occurrence."""
-    return explode_tokens(analyzed(spark, root))
+    return out.select(F.col("collection_id").cast("bigint"), "doc_id", "doc_name", "doc_path", "token", "tf_idf")

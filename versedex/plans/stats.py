@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from versedex.operators.analyze import analyzed_corpus, with_raw_words
 from versedex.operators.index import build_index
-from versedex.operators.joins import broadcast_if_small
 from versedex.operators.search import exact_sum
 from versedex.operators.topk import top_k_per_group
 from versedex.operators.weighting import idf_expr
@@ -145,7 +144,7 @@ def genre_term_profile(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 
     idx = lyric_index(spark, root)
     labels = resolve_genre_labels(load_table(spark, root, "genre_tags"), lyric_files(spark, root))
-    weights = idx.table.join(broadcast_if_small(labels.select("doc_id", "genre")), "doc_id")
+    weights = idx.table.join(labels.select("doc_id", "genre"), "doc_id")
     per_genre = weights.groupBy("genre", "token").agg(exact_sum().alias("weight"))
     ranked = top_k_per_group(per_genre, ["genre"], [F.desc("weight"), F.col("token")], k)
     return ranked.select("genre", "rank", "token", "weight")

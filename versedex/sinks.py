@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKERS = "_published"
@@ -45,7 +46,9 @@ def published_versions(spark: SparkSession, table: str) -> list[str]:
     """Published versions of ``table``, oldest first."""
     try:
         markers = spark.read.json(f"{table}/{_MARKERS}/*").select("version").distinct().collect()
-    except Exception:  # no marker yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything but a table without versions
+            raise
         return []
     return sorted(r["version"] for r in markers)
 
