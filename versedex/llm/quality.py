@@ -100,8 +100,9 @@ def judge(measured: DataFrame, host: str = "source", max_host_rate: float = 0.8)
 
     A host is rejected when its shrunk failure rate exceeds ``max_host_rate``."""
     measured = keep(measured, "quality")
-    rejected = host_rates(measured, host).filter(F.col("rate") > max_host_rate).select(
-        F.col("host").alias("_rejected_host"))
+    # As a table of known size it can be sent to the documents, which then stay where they are.
+    rejected = keep(host_rates(measured, host).filter(F.col("rate") > max_host_rate).select(
+        F.col("host").alias("_rejected_host")), "hosts")
     kept = ~F.col(f"{REPORT}.base_failed") & F.col("_rejected_host").isNull()
     return (measured.join(rejected, F.col(f"`{host}`") == F.col("_rejected_host"), "left")
             .withColumn(REPORT, F.col(REPORT).withField("kept", kept)).drop("_rejected_host"))

@@ -76,7 +76,8 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None,
     unseen = unseen.withColumnRenamed("digest", "known").hint("shuffle_hash")
     blobs = named.join(unseen, (F.col("digest") == F.col("known")) & F.col("doc").eqNullSafe(F.col("first")),
                        "left_semi")
-    return blobs.select("digest", F.lit(VERSION).alias("rules"), spans(F.col("text")).alias("spans"))
+    scanned = blobs.select("digest", F.lit(VERSION).alias("rules"), spans(F.col("text")).alias("spans"))
+    return scanned.dropDuplicates(["digest"])  # rows that repeat with their id
 
 
 def attach(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
