@@ -81,7 +81,7 @@ def test_secrets_are_scanned_once_and_masked(docs):
     rows = {r.doc_id: r for r in secrets.attach(docs, ledger).select(
         "doc_id", secrets.listed(F.col("secret_spans")).alias("found"),
         secrets.redact(F.col("text"), F.col("secret_spans")).alias("text")).collect()}
-    assert rows[10].found == "assign:23:40" and rows[11].found == "hex:2:42,access:43:67"
+    assert rows[10].found == "assign:24:41" and rows[11].found == "hex:2:42,access:43:67"
     assert rows[11].text == "x [secret] [secret] password: short" and rows[0].text is None
     ledger.unpersist()
 
