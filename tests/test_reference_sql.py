@@ -4,12 +4,12 @@
 import duckdb
 import pytest
 
-from versedex.plans import corpus, logs, quality, stats
+from versedex.plans import answers, corpus, logs, quality, stats
 from versedex.plans.reference_sql import EXACT, render
 from versedex.plans import search
 
 TABLES = ("collections", "lyric_files", "file_changes", "token_lists", "search_log",
-          "relevance_grades", "genre_tags")
+          "relevance_grades", "genre_tags", "search_timings", "documents")
 
 JOBS = {
     "corpus_size": corpus.corpus_size,
@@ -35,6 +35,11 @@ JOBS = {
     "client_search_sessions": logs.client_search_sessions,
     "keyword_coverage_daily": search.keyword_coverage_daily,
     "trending_keywords_weekly": logs.trending_keywords_weekly,
+    "search_query_log_latency": logs.search_query_log_latency,
+    "query_completions": answers.query_completions,
+    "suggest_spellings": answers.suggest_spellings,
+    "grading_worklist": answers.grading_worklist,
+    "search_matching_lines": answers.search_matching_lines,
 }
 
 

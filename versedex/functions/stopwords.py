@@ -51,12 +51,18 @@ def spark_english_stop_words() -> tuple[str, ...]:
     from pyspark.sql import SparkSession
 
     if SparkSession.getActiveSession() is not None:
-        from pyspark.ml.feature import StopWordsRemover
-
-        return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+        return spark_stop_words("english")
     return _from_jar()
 
 
+def spark_stop_words(language: str) -> tuple[str, ...]:
+    """Spark ML's stop words of a language, named in English and lower case.
+    Needs an active session."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    return tuple(StopWordsRemover.loadDefaultStopWords(language))
+
+
 def default_stop_words() -> tuple[str, ...]:
     """The analyzer's stop list: Spark's English words plus ``till`` and ``since``."""
     return spark_english_stop_words() + EXTRA_STOP_WORDS

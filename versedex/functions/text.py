@@ -13,7 +13,7 @@ stays inside whole-stage code generation; there is no Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +84,16 @@ def remove_stop_words(tokens: Column | str, stop_words: Iterable[str] | None = N
     return F.filter(_col(tokens), lambda t: t.isNull() | ~F.lower(t).isin(words))
 
 
+def remove_stop_words_by_language(tokens: Column | str, language: Column | str,
+                                  stop_lists: Mapping[str, Iterable[str]]) -> Column:
+    """Remove each row's stop words in its own language.  A language without a
+    list of its own, or none at all, uses the default list."""
+    kept = remove_stop_words(tokens)
+    for name, words in stop_lists.items():
+        kept = F.when(_col(language) == name, remove_stop_words(tokens, words)).otherwise(kept)
+    return kept
+
+
 def analyze_column(
     text: Column | str,
     patterns: Sequence[str] | None = None,

@@ -9,13 +9,14 @@ words more than once persists ``analyzed_files`` and releases it afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versedex.functions.text import (
     remove_stop_words,
+    remove_stop_words_by_language,
     strip_contractions,
     strip_punctuation,
     tokenize,
@@ -52,14 +53,22 @@ def analyzed_files(
     text_col: str = "raw_text",
     keep: Sequence[str] = ("doc_id", "doc_name", "doc_path"),
     patterns: Sequence[str] | None = None,
-    stop_words: Iterable[str] | None = None,
+    stop_words: Iterable[str] | Mapping[str, Iterable[str]] | None = None,
+    language_col: str | None = None,
 ) -> DataFrame:
-    """All documents as ``keep + [n_raw, words]``, with those that have no raw tokens."""
+    """All documents as ``keep + [n_raw, words]``, with those that have no raw tokens.
+
+    With ``language_col``, ``stop_words`` maps languages to their stop lists."""
     raw = tokenize(strip_punctuation(strip_contractions(F.col(text_col), patterns)))
     # Raw tokens are projected first: Catalyst does not inline an expensive
     # expression that the next projection uses twice, so the regex chain runs once.
-    return docs.select(*keep, raw.alias("_raw")).select(
-        *keep, F.size("_raw").alias("n_raw"), remove_stop_words("_raw", stop_words).alias("words")
+    if language_col is None:
+        words, more = remove_stop_words("_raw", stop_words), []
+    else:
+        words, more = remove_stop_words_by_language("_raw", "_language", stop_words or {}), [
+            F.col(language_col).alias("_language")]
+    return docs.select(*keep, *more, raw.alias("_raw")).select(
+        *keep, F.size("_raw").alias("n_raw"), words.alias("words")
     )
 
 

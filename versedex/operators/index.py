@@ -8,7 +8,7 @@ adds the published order (id ascending, weight descending, token ascending).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -44,16 +44,19 @@ def build_index(
     text_col: str = "raw_text",
     keep: Sequence[str] = ("doc_id", "doc_name", "doc_path"),
     patterns: Sequence[str] | None = None,
-    stop_words: Iterable[str] | None = None,
+    stop_words: Iterable[str] | Mapping[str, Iterable[str]] | None = None,
+    language_col: str | None = None,
 ) -> Index:
-    """Analyze and weigh ``files`` keyed by a unique ``doc_id``.
+    """Analyze and weigh ``files`` keyed by a unique id, the first of ``keep``.
+
+    With ``language_col``, ``stop_words`` maps languages to their stop lists.
 
     The index rows carry the ``keep`` columns (name, path, and any other
     per-document column such as the collection) through the term-frequency
     aggregate; they are functions of the id, so no join back is needed.
     """
     # Persisting before the filter keeps the regex chain from being copied into it.
-    analyzed = analyzed_files(files, text_col, keep, patterns, stop_words).persist()
+    analyzed = analyzed_files(files, text_col, keep, patterns, stop_words, language_col).persist()
     docs = analyzed.where(F.col("n_raw") > 0)
     n = docs.count()
     postings = weigh(docs, "words", tuple(keep), n).persist()

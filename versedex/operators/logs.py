@@ -170,3 +170,22 @@ def top_keywords(clean: DataFrame, limit: int = 20) -> DataFrame:
     best = keyword_counts(clean).orderBy(F.desc("queries"), "keyword").limit(limit)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("queries"), "keyword")))
     return ranked.select("rank", "keyword", F.col("queries").cast("double").alias("queries_estimate"))
+
+
+def search_latency(log: DataFrame, timings: DataFrame) -> DataFrame:
+    """Exact median and 95th percentile answering time per keyword set and head depth.
+
+    Runs are first counted per observed time, so a query that a probe repeats
+    endlessly is ranked by its distinct times, not by its runs."""
+    keys = log.select("log_id", query_key(extract_keywords("user_input")).alias("query_key")).where(
+        "query_key <> ''").distinct()
+    times = timings.where("took_us is not null").join(keys, "log_id").groupBy(
+        "query_key", "head_depth", "took_us").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("query_key", "head_depth")
+    upto = group.orderBy("took_us").rowsBetween(Window.unboundedPreceding, 0)
+    counted = times.withColumn("_upto", F.sum("_n").over(upto)).withColumn("_runs", F.sum("_n").over(group))
+    return counted.groupBy("query_key", "head_depth").agg(
+        F.max("_runs").alias("runs"),
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_runs") * 50, F.col("took_us"))).alias("p50_us"),
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_runs") * 95, F.col("took_us"))).alias("p95_us"),
+    )

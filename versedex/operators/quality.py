@@ -8,10 +8,12 @@ row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versedex.functions.keywords import extract_keywords
 from versedex.operators.analyze import with_raw_words
+from versedex.operators.topk import top_k_per_group
 
 GENRES = ("folk", "country", "blues", "gospel", "rock", "pop", "ballad", "lullaby")
 
@@ -129,3 +131,37 @@ def resolved_grades(grades: DataFrame) -> DataFrame:
         .groupBy("query_text", "doc_id")
         .agg(F.max_by("grade", F.struct("graded_at", "grade_id")).alias("grade"))
     )
+
+
+def graded_queries(grades: DataFrame, k: int) -> DataFrame:
+    """The distinct graded query texts, ready for a batch search of depth ``k``."""
+    return grades.select("query_text").distinct().select(
+        "query_text", extract_keywords("query_text").alias("keywords"), F.lit(k).alias("k"))
+
+
+def _gain(grade: str) -> Column:
+    """What a grade is worth at its rank."""
+    return F.sum((F.pow(F.lit(2.0), F.col(grade)) - 1.0) / F.log2(F.col("rank") + 1.0))
+
+
+def answer_quality(answers: DataFrame, grades: DataFrame, k: int) -> DataFrame:
+    """Results, precision and nDCG at k per graded query.  ``answers`` has
+    query_text, rank and doc_id; an ungraded answer counts as grade 0."""
+    got = (
+        answers.join(grades, ["query_text", "doc_id"], "left")
+        .select("query_text", "rank", F.coalesce("grade", F.lit(0)).alias("_g"))
+        .groupBy("query_text")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("results"),
+            (F.sum((F.col("_g") >= 2).cast("int")) / F.lit(float(k))).alias("precision_at_5"),
+            _gain("_g").alias("_dcg"),
+        )
+    )
+    best = top_k_per_group(grades, ["query_text"], [F.desc("grade"), F.col("doc_id")], k)
+    ideal = best.groupBy("query_text").agg(_gain("grade").alias("_idcg"))
+    return ideal.join(got, "query_text", "left").select(
+        "query_text",
+        F.coalesce("results", F.lit(0)).alias("results"),
+        F.coalesce("precision_at_5", F.lit(0.0)).alias("precision_at_5"),
+        F.when(F.col("_idcg") > 0, F.coalesce("_dcg", F.lit(0.0)) / F.col("_idcg")).otherwise(0.0).alias("ndcg_at_5"),
+    )

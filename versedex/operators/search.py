@@ -16,6 +16,7 @@ its askers wants, and the answers are joined back to every asker.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,35 @@ DOC_COLUMNS = ("doc_id", "doc_name", "doc_path")
 RESULT_COLUMNS = ("rank", "doc_id", "doc_name", "doc_path", "doc_rank")
 
 
+@dataclass(frozen=True)
+class IndexColumns:
+    """The names an index table gives to the five columns that search reads."""
+
+    doc_id: str = "doc_id"
+    doc_name: str = "doc_name"
+    doc_path: str = "doc_path"
+    token: str = "token"
+    weight: str = "tf_idf"
+
+    def read(self, index: DataFrame) -> DataFrame:
+        """The five columns under the default names; a missing one is an error."""
+        missing = [name for name in astuple(self) if name not in index.columns]
+        if missing:
+            raise ValueError(f"the index has no column {', '.join(missing)}; it has {', '.join(index.columns)}")
+        return index.select([F.col(f"`{own}`").alias(name) for own, name in
+                             zip(astuple(self), astuple(IndexColumns()))])
+
+    def name(self, answers: DataFrame) -> DataFrame:
+        """Answers with the document columns under the table's own names."""
+        own = dict(zip(DOC_COLUMNS, astuple(self)))
+        return answers.select([F.col(c).alias(own.get(c, c)) for c in answers.columns])
+
+
+def compared(score: str, decimals: int | None) -> Column:
+    """The score as answers are ranked by it: whole, or rounded to ``decimals``."""
+    return F.col(score) if decimals is None else F.round(score, decimals)
+
+
 def exact_sum(col: str = "tf_idf") -> Column:
     """Sum of weights in fixed-point decimal, which is associative: the score
     does not depend on the order Spark adds the postings in, so documents with
@@ -48,28 +78,24 @@ def match_keywords(index: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return index.where(F.col("token").isin(list(keywords)))
 
 
-def score_documents(matches: DataFrame, doc_cols: Sequence[str] = DOC_COLUMNS) -> DataFrame:
+def score_documents(matches: DataFrame) -> DataFrame:
     """Summed weight per document as ``doc_rank``, best first, ties by id."""
     return (
-        matches.groupBy(*doc_cols)
+        matches.groupBy(*DOC_COLUMNS)
         .agg(exact_sum().alias("doc_rank"))
-        .orderBy(F.desc("doc_rank"), doc_cols[0])
+        .orderBy(F.desc("doc_rank"), "doc_id")
     )
 
 
 def search_documents(index: DataFrame, keywords: Sequence[str], k: int = 5,
-                     doc_cols: Sequence[str] = DOC_COLUMNS) -> DataFrame:
-    """The k best documents for one keyword set, with rank 1..k."""
-    if k <= 0 or not keywords:
-        return match_keywords(index, []).select(
-            F.lit(0).alias("rank"), *doc_cols, F.lit(0.0).alias("doc_rank")
-        )
-    best = score_documents(match_keywords(index, keywords), doc_cols).limit(k)
+                     columns: IndexColumns = IndexColumns()) -> DataFrame:
+    """The k best documents for one keyword set, with rank 1..k.  ``columns``
+    names the index's columns, and the answer carries those names."""
+    matches = match_keywords(columns.read(index), keywords if k > 0 else [])
+    best = score_documents(matches).limit(max(k, 0))
     # At most k rows, already in one partition after the top-k.
-    ranked = best.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("doc_rank"), doc_cols[0]))
-    )
-    return ranked.select("rank", *doc_cols, "doc_rank")
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("doc_rank"), "doc_id")))
+    return columns.name(ranked.select(*RESULT_COLUMNS))
 
 
 # Postings read per keyword before the threshold test of ``search_batch``.
@@ -85,7 +111,8 @@ def _score_all(terms: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
+def _score_heads(terms: DataFrame, postings: DataFrame, depth: int,
+                 decimals: int | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Threshold shortcut: score only the documents in each keyword's head
     postings, and keep a query's answer only where it is provably exact.
 
@@ -95,17 +122,20 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
     above that bound (or every keyword's list fits in its head), no unseen
     document can enter the top k.  A one-keyword query is settled whenever its
     head holds k postings: the head is already in (weight, id) order, so an
-    unseen posting of equal weight has a larger id.  Returns the scored
+    unseen posting of equal weight has a larger id.  Scores compared after
+    rounding widen the bound by one unit of the last place.  Returns the scored
     candidates of the queries it settles, the set of settled queries, and the
     persisted frames to release afterwards."""
     used = postings.join(terms.select("token").distinct(), "token", "left_semi")
-    heads = top_k_per_group(used, ["token"], [F.desc("tf_idf"), F.col("doc_id")], depth + 1, "_r").persist()
+    unit = 0.0 if decimals is None else 10.0 ** -decimals
+    heads = top_k_per_group(used, ["token"], [compared("tf_idf", decimals).desc(), F.col("doc_id")],
+                            depth + 1, "_r").persist()
     # Each query reads min(depth, 2k) postings per keyword; its bound is the
     # weight just past that depth.
     qterms = terms.withColumn("_dq", F.least(F.lit(depth), F.col("_kmax") * 2))
     nexts = qterms.join(heads, (qterms["token"] == heads["token"]) & (heads["_r"] == qterms["_dq"] + 1), "left")
     per_query = nexts.groupBy("_qkey").agg(
-        F.sum(F.coalesce(heads["tf_idf"], F.lit(0.0))).alias("_bound"),
+        F.sum(F.greatest(heads["tf_idf"] + unit, F.lit(0.0))).alias("_bound"),
         F.max(heads["tf_idf"].isNotNull().cast("int")).alias("_open"),
         F.count(F.lit(1)).alias("_terms"))
     cand = (qterms.join(heads.select("token", "doc_id", "_r"), "token")
@@ -114,13 +144,13 @@ def _score_heads(terms: DataFrame, postings: DataFrame, depth: int) -> DataFrame
     full = (cand.join(terms.select("_qkey", "token"), "_qkey")
             .join(postings, ["doc_id", "token"])
             .groupBy("_qkey", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank")))
-    kth = top_k_per_group(full, ["_qkey"], [F.desc("doc_rank"), F.col("doc_id")], "_kmax",
+    kth = top_k_per_group(full, ["_qkey"], [compared("doc_rank", decimals).desc(), F.col("doc_id")], "_kmax",
                           rank_col="_rk", salt_of="doc_id").persist()
     settled = (
-        kth.groupBy("_qkey", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_rank").alias("_kth"))
+        kth.groupBy("_qkey", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min(compared("doc_rank", decimals)).alias("_kth"))
         .join(per_query, "_qkey")
         .where((F.col("_open") == 0) | ((F.col("_n") >= F.col("_kmax")) & (
-            (F.col("_kth") > F.col("_bound") * (1 + 1e-12)) | (F.col("_terms") == 1))))
+            (F.col("_kth") > F.col("_bound") * (1 + 1e-12) + unit) | (F.col("_terms") == 1))))
         .select("_qkey")
     ).persist()
     done = kth.drop("_rk").join(settled, "_qkey", "left_semi")
@@ -136,6 +166,8 @@ def search_batch(
     tie_col: str = "doc_id",
     documents: DataFrame | None = None,
     head_depth: int | None = HEAD_DEPTH,
+    columns: IndexColumns = IndexColumns(),
+    decimals: int | None = None,
 ) -> DataFrame:
     """Answer every row of ``queries`` (id, keywords, k): one row per (id, rank).
 
@@ -143,8 +175,12 @@ def search_batch(
     doc_name, doc_path) supplies names; by default they come from the index.
     With ``head_depth`` set (and ties broken by id), most queries are settled
     from the keywords' head postings and only the rest are scored in full.
+    ``columns`` names the index's columns, and the answers carry those names.
+    ``decimals`` ranks by the rounded score, so that scores which differ only by
+    the way they were added up tie; ``doc_rank`` itself is not rounded.
     The answers are checkpointed, so the call runs the search.
     """
+    index = columns.read(index)
     asks = queries.where((F.size(keywords_col) > 0) & (F.col(k_col) > 0)).select(
         query_id, query_key(keywords_col).alias("_qkey"), F.col(k_col).alias("_k")
     )
@@ -153,7 +189,7 @@ def search_batch(
     postings = index.select("token", "doc_id", "tf_idf")
     held = [terms]
     if head_depth and tie_col == "doc_id":
-        done, settled, more = _score_heads(terms, postings, head_depth)
+        done, settled, more = _score_heads(terms, postings, head_depth, decimals)
         held += more
         rest = terms.join(settled, "_qkey", "left_anti")
         scored = done.unionByName(_score_all(rest, postings))
@@ -163,7 +199,7 @@ def search_batch(
         names = (documents if documents is not None else index).select("doc_id", tie_col).distinct()
         scored = scored.join(names, "doc_id")
     best = top_k_per_group(
-        scored, ["_qkey"], [F.desc("doc_rank"), F.col(tie_col)], "_kmax", salt_of="doc_id"
+        scored, ["_qkey"], [compared("doc_rank", decimals).desc(), F.col(tie_col)], "_kmax", salt_of="doc_id"
     )
     docs = documents if documents is not None else index.select(*DOC_COLUMNS).distinct()
     if tie_col != "doc_id":
@@ -175,7 +211,7 @@ def search_batch(
         .select(query_id, "rank", *DOC_COLUMNS, "doc_rank")
     )
     # Pin the answers on reliable storage, then release the intermediates.
-    result = pin(answers)
+    result = columns.name(pin(answers))
     for frame in held:
         frame.unpersist()
     return result

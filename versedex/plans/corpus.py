@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versedex.functions.stopwords import spark_stop_words
 from versedex.functions.text import remove_stop_words as remove_stop_words_col
 from versedex.functions.text import strip_contractions as strip_contractions_col
 from versedex.functions.text import strip_punctuation as strip_punctuation_col
@@ -19,6 +22,9 @@ from versedex.session import job_dir
 from versedex.sinks import publish, read_published
 from versedex.sources.tables import load_table
 
+# Languages with a stop list of their own, and Spark's name of that list.
+STOP_LISTS = {"de": "german", "es": "spanish", "fr": "french"}
+
 
 def lyric_files(spark: SparkSession, root: str) -> DataFrame:
     """The lyric file snapshot under ``root``."""
@@ -124,6 +130,26 @@ def index_lyric_files(spark: SparkSession, root: str) -> DataFrame:
     return sorted_index(read_published(spark, table))
 
 
+def index_texts(docs: DataFrame, table: str, key: str, text: str, language: str, carry: Sequence[str],
+                stop_lists: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Index a multilingual text table under its own column names, publish it as
+    ``table`` and return it: ``key``, the ``carry`` columns, token and tf_idf.
+
+    Each row loses the stop words of its own language; weights span all languages."""
+    idx = build_index(docs, text, (key, *carry), stop_words=stop_lists, language_col=language)
+    publish(idx.postings.select(key, *carry, "token", "tf_idf"), table)
+    idx.release()
+    return read_published(docs.sparkSession, table)
+
+
+def index_documents_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The word-weight index of the web documents, with German, Spanish and
+    French stop words removed from documents in those languages."""
+    lists = {code: spark_stop_words(name) for code, name in STOP_LISTS.items()}
+    return index_texts(load_table(spark, root, "documents"), job_dir(spark, "document_index"),
+                       key="doc_id", text="text", language="lang", carry=["source"], stop_lists=lists)
+
+
 def assign_doc_ids(spark: SparkSession, root: str) -> DataFrame:
     """A unique, pinned 64-bit id for every token list."""
     lists = load_table(spark, root, "token_lists").select("list_id")

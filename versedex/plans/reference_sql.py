@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each ``sql/NAME.sql`` computes what the job of that name returns, over the
-tables registered as views under their names.  Two fragments are shared:
-``_analyzed.sql`` (the analyzer and the postings) and ``_keywords.sql`` (the
-distinct search log with keywords).  The stop list is Spark's English list,
+tables registered as views under their names.  Three fragments are shared:
+``_analyzed.sql`` (the analyzer and the postings), ``_keywords.sql`` (the
+distinct search log with keywords) and ``_answers.sql`` (each query's best documents).  The stop list is Spark's English list,
 read from the ``spark-mllib`` jar, plus the two extra words.
 """
 
@@ -24,7 +24,7 @@ def _stop_list_literal() -> str:
 def render(name: str) -> str:
     """The SQL text of one reference query, with shared fragments and the stop list filled in."""
     text = (_DIR / f"{name}.sql").read_text()
-    fragments = {"{{ANALYZED}}": "_analyzed", "{{KEYWORDS}}": "_keywords"}
+    fragments = {"{{ANALYZED}}": "_analyzed", "{{KEYWORDS}}": "_keywords", "{{ANSWERS}}": "_answers"}
     for mark, frag in fragments.items():
         if mark in text:
             body = "\n".join(
@@ -39,7 +39,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
-# Results without floating-point sums, so both engines give identical rows.
+# Results without floating-point sums, or ranked by rounded ones, so both engines give identical rows.
 EXACT = (
     "corpus_size", "term_frequency", "document_frequency", "token_occurrences", "corpus_summary",
     "collection_summary", "document_length_stats", "stop_word_candidates", "dedupe_file_changes",
@@ -47,6 +47,8 @@ EXACT = (
     "exact_duplicate_documents", "keyword_popularity_daily", "client_daily_usage", "top_queries",
     "zero_result_queries", "validate_lyric_files", "strip_contractions", "client_search_sessions",
     "keyword_coverage_daily", "trending_keywords_weekly",
+    "search_query_log_latency", "query_completions", "suggest_spellings", "grading_worklist",
+    "search_matching_lines",
 )
 
 
