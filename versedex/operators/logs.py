@@ -2,26 +2,31 @@
 
 The log is large and skewed (one monitoring client holds about a tenth of all
 rows, and popular queries repeat), so every aggregate here is a plain
-``groupBy`` with map-side partial aggregation, and no step gathers one client
-or one keyword into a single task.
+``groupBy`` with map-side partial aggregation, and windows only see rows
+already summed per client and half hour, or per query and observed time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versedex.functions.keywords import extract_keywords, query_key
-from versedex.functions.time import epoch_day, utc_date, utc_week_start
+from versedex.functions.time import utc_date, utc_week_start
 from versedex.operators.topk import top_k_per_group
 
 DEFAULT_K = 5
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
-def distinct_log(log: DataFrame, key: str = "log_id") -> DataFrame:
-    """One row per id; redelivered rows are identical copies."""
-    return log.dropDuplicates([key])
+LOG_COLUMNS = ("log_id", "client_id", "user_input", "max_results", "collection_id", "asked_at", "logged_at")
+
+
+def distinct_log(log: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """The given columns of each logged search once; redelivered rows are identical copies."""
+    return log.select(*columns).distinct()
 
 
 def clean_search_log(log: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
@@ -83,49 +88,24 @@ def client_daily_usage(clean: DataFrame) -> DataFrame:
     )
 
 
-def _sessionize(df: DataFrame, part: list[str], start: str, end: str) -> DataFrame:
-    """Number sessions within ``part``: a row opens one when it starts more
-    than the gap after the previous row's end."""
-    w = Window.partitionBy(*part).orderBy(start, end)
-    prev_end = F.lag(end).over(w)
-    opens = (prev_end.isNull() | (F.unix_micros(start) - F.unix_micros(prev_end) > SESSION_GAP_US)).cast("int")
-    return df.withColumn("_open", opens).withColumn(
-        "_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-
-
 def client_search_sessions(clean: DataFrame) -> DataFrame:
     """Sessions of each client: a gap of more than thirty minutes splits them.
 
-    Rows are first sessionized within (client, UTC day), so a client holding a
-    large share of the log is spread over its days.  Sessions strictly inside
-    a day are final; only each day's first and last session can join a
-    neighbour, and those (at most two per client-day) are merged in a second
-    pass whose size is bounded by the number of days, not by the rows.
-    """
-    rows = clean.select(
-        "client_id", epoch_day("asked_at").alias("_day"), F.col("asked_at").alias("_s"),
-        F.col("asked_at").alias("_e"), F.lit(1).cast("long").alias("_q"),
-        F.col("blank").cast("long").alias("_b"),
-    )
-    level1 = _sessionize(rows, ["client_id", "_day"], "_s", "_e")
-    daily = level1.groupBy("client_id", "_day", "_sid").agg(
-        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_q").alias("_q"), F.sum("_b").alias("_b")
-    )
-    edge_w = Window.partitionBy("client_id", "_day")
-    daily = daily.withColumn(
-        "_edge", (F.col("_sid") == F.lit(1)) | (F.col("_sid") == F.max("_sid").over(edge_w))
-    )
-    inner = daily.where(~F.col("_edge")).select(
-        "client_id", F.col("_s").alias("session_start"), F.col("_e").alias("session_end"),
-        F.col("_q").alias("queries"), F.col("_b").alias("blank"),
-    )
-    edges = _sessionize(daily.where(F.col("_edge")), ["client_id"], "_s", "_e")
-    merged = edges.groupBy("client_id", "_sid").agg(
-        F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
-        F.sum("_q").alias("queries"), F.sum("_b").alias("blank"),
-    ).drop("_sid")
-    return inner.unionByName(merged)
+    Two searches in the same half hour are always in one session, so rows are
+    first summed per client and half hour.  What one client brings to the window
+    is then bounded by the time the log spans, however many searches it sent."""
+    half_hours = clean.groupBy("client_id", F.expr(f"unix_micros(asked_at) div {SESSION_GAP_US}").alias("_slot")).agg(
+        F.min("asked_at").alias("_start"), F.max("asked_at").alias("_end"),
+        F.count(F.lit(1)).alias("_queries"), F.sum(F.col("blank").cast("long")).alias("_blank"),
+    )
+    by_time = Window.partitionBy("client_id").orderBy("_start")
+    gap = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(by_time))
+    opened = half_hours.withColumn("_open", F.coalesce((gap > SESSION_GAP_US).cast("int"), F.lit(1)))
+    numbered = opened.withColumn("_session", F.sum("_open").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("client_id", "_session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_queries").alias("queries"), F.sum("_blank").alias("blank"),
+    ).drop("_session")
 
 
 def trending_keywords_weekly(clean: DataFrame, limit: int = 10) -> DataFrame:

@@ -120,11 +120,12 @@ def postings_with_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def index_lyric_files(spark: SparkSession, root: str) -> DataFrame:
-    """Build, publish and return the index in its published order.  The
-    published table is what later searches read."""
+def index_lyric_files(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Build the index, publish it as ``table`` (by default a table of its own)
+    and return it in its published order.  ``read_published(spark, table)`` gives
+    it to later searches."""
     idx = lyric_index(spark, root)
-    table = f"{job_dir(spark, 'lyric_index')}"
+    table = table or job_dir(spark, "lyric_index")
     publish(idx.table, table)
     idx.release()
     return sorted_index(read_published(spark, table))
@@ -208,8 +209,9 @@ def write_index_per_collection(spark: SparkSession, files: DataFrame, table: str
     return spark.read.option("basePath", table).parquet(f"{table}/collection_id=*")
 
 
-def index_per_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Each collection indexed as its own corpus, written per collection so a rerun resumes."""
-    table = job_dir(spark, "index_per_collection")
+def index_per_collection(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Each collection indexed as its own corpus.  After a stop, a rerun with the
+    same ``table`` computes only the collections not fully written."""
+    table = table or job_dir(spark, "index_per_collection")
     out = write_index_per_collection(spark, lyric_files(spark, root), table)
     return out.select(F.col("collection_id").cast("bigint"), "doc_id", "doc_name", "doc_path", "token", "tf_idf")
