@@ -19,7 +19,9 @@ along; one named ``mixture`` is replaced.
 
 from __future__ import annotations
 
+import json
 import math
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +32,10 @@ from versedex.llm.tables import keep
 MIXTURE = "mixture"
 #: Labelled documents that the classifier is fitted to, at most about so many.
 LABELLED = 20_000
-#: Words kept for each domain: those that lean most towards it.
-MARKERS = 60
+#: How far a marker word's count lies above chance, in standard deviations.
+LEAN = 3
+#: Weight of a marker's absence.  Markers often come together, so each missing one says little.
+ABSENT = 0.3
 #: At white space, stops and commas; other marks stay with their word, as signs of clutter.
 _BETWEEN = r"[ \t-\r.,]+"
 
@@ -49,50 +53,83 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _BETWEEN), "")
 
 
+def _passages(words: Column) -> Column:
+    """The smallest two hashes of three words in a row, which near copies mostly share."""
+    rows = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    return F.slice(F.array_sort(F.array_distinct(rows)), 1, 2)
+
+
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id: str = "doc_id",
                 text: str = "text", domain: str = "domain") -> Domains:
     """A naive Bayes classifier on the presence of marker words.
 
-    A word marks a domain when at least three times as many of the domain's
-    documents have it as chance would bring.  Everyday words, which many domains
-    share, would only add up to false certainty."""
+    A word marks a domain when most documents that have it are of the domain,
+    more than three times as many as chance would bring, and clearly more than
+    by accident.
+    All such words count, so that a language with few documents has its own.
+    Everyday words, which many domains share, would only add up to false
+    certainty, and so would words of a text with many copies: those are judged
+    by one of the copies."""
     labels = labels.filter(F.col(domain).isin(domains) & F.col(doc_id).isNotNull()).select(doc_id, domain)
     part = min(1.0, LABELLED / max(1, labels.count()))
     chosen = labels.filter(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < part * 1_000_000)
-    labelled = keep(docs.select(doc_id, F.array_distinct(_words(text)).alias("words")).join(
-        F.broadcast(chosen), doc_id).select(domain, "words"), "labelled")
-    sizes = {r[domain]: r["count"] for r in labelled.groupBy(domain).count().collect()}
+    labelled = keep(
+        docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).select(domain, _words(text).alias("words"))
+        .select(domain, F.array_distinct("words").alias("words"), _passages(F.col("words")).alias("passages"))
+        .groupBy(domain, "passages").agg(F.min("words").alias("words"), F.count("*").alias("copies")), "labelled")
+    sizes = {r[domain]: r["n"] for r in labelled.groupBy(domain).agg(F.sum("copies").alias("n")).collect()}
     sizes, n = [sizes.get(d, 0) for d in domains], max(1, sum(sizes.values()))
     names = [f"n{k}" for k in range(len(domains))]
     counts = keep(labelled.select(domain, F.explode("words").alias("word")).groupBy("word").agg(
         *(F.count_if(F.col(domain) == d).alias(name) for name, d in zip(names, domains, strict=True)))
         .filter(sum(map(F.col, names)) >= 5), "words")
     markers = {}
+    total = sum(map(F.col, names))
     for name, size in zip(names, sizes, strict=True):
-        chance = sum(map(F.col, names)) * size / n
+        chance = total * size / n
         lean = (F.col(name) - chance) / F.sqrt(chance + 1)
-        for row in counts.filter((lean > 5) & (F.col(name) > 3 * chance)).orderBy(lean.desc(), "word").limit(MARKERS).collect():
+        for row in counts.filter((lean > LEAN) & (F.col(name) > F.greatest(3 * chance, 0.8 * total))).orderBy("word").collect():
             markers[row["word"]] = [row[c] for c in names]
-    rates = [[(seen[k] + 0.5) / (size + 1) for seen in markers.values()] for k, size in enumerate(sizes)]
+    rates = [[min(0.99, (seen[k] + 3 * sum(seen) / n + 1) / (size + 1)) for seen in markers.values()]
+             for k, size in enumerate(sizes)]
     return Domains(
-        list(markers), [math.log((size + 1) / n) + sum(math.log(1 - p) for p in row)
+        list(markers), [math.log((size + 1) / n) + ABSENT * sum(math.log(1 - p) for p in row)
                         for size, row in zip(sizes, rates, strict=True)],
-        [[math.log(p / (1 - p)) for p in row] for row in rates])
+        [[math.log(p) - ABSENT * math.log(1 - p) for p in row] for row in rates])
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
+def _present(model: Domains, forms: Column) -> Column:
+    """Places in the model of the markers among some words."""
+    # Short lists by checksum, so that the time for a word does not grow with the number of markers.
+    lists: list[list[int]] = [[] for _ in range(2 * len(model.words) + 1)]
+    for at, word in enumerate(model.words):
+        lists[zlib.crc32(word.encode()) % len(lists)].append(at)
+    places = _constant(lists, "array<array<int>>")
+    known = _constant([[model.words[at] for at in places] for places in lists], "array<array<string>>")
+
+    def short(word: Column) -> Column:
+        return (F.crc32(word) % len(lists)).cast("int")
+
+    return F.transform(
+        F.filter(forms, lambda word: F.array_contains(F.get(known, short(word)), word)),
+        lambda word: F.get(F.get(places, short(word)), (F.array_position(F.get(known, short(word)), word) - 1).cast("int")))
 
 
 def classify(docs: DataFrame, model: Domains, text: str = "text") -> DataFrame:
     """Add the struct ``mixture``: ``n_words`` and the probabilities of the domains."""
-    known = F.array(*map(F.lit, model.words)).cast("array<string>")
 
     def score(base: float, gains: list[float]) -> Column:
-        gain = F.array(*map(F.lit, gains)).cast("array<double>")
+        gain = _constant(gains, "array<double>")
         return F.aggregate("_present", F.lit(base), lambda sum_, at: sum_ + F.get(gain, at))
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != MIXTURE]
     scored = (docs.select(*others, _words(text).alias("_words"))
               .select(*others, F.size("_words").cast("long").alias("_n_words"),
-                      F.transform(F.array_intersect("_words", known),
-                                  lambda word: (F.array_position(known, word) - 1).cast("int")).alias("_present"))
+                      _present(model, F.array_distinct("_words")).alias("_present"))
               .withColumn("_scores", F.array(*map(score, model.base, model.gains)))
               .withColumn("_top", F.array_max("_scores"))
               .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
