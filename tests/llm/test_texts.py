@@ -161,15 +161,15 @@ def test_mixing_reaches_the_shares_on_unseen_documents(spark):
     assert abs(words[0] - words[1]) < 0.02 * sum(words)
 
 
-def test_mixing_keeps_all_markers(spark):
-    # Made up for the test: "a" has far more marker words than "b".
+def test_mixing_finds_rare_markers_with_marks_at_their_ends(spark):
+    # Made up for the test: "a" has far more marker words than "b", whose only one is often followed by marks.
     rows = [(i, f"x{i} y{i} m{i % 100} m{(i + 1) % 100} m{(i + 2) % 100}", "a") for i in range(1000)]
-    rows += [(1000 + i, f"x{i} y{i} rude", "b") for i in range(40)]
+    rows += [(1000 + i, f"x{i} y{i} rude" + "###$$$!!"[:i % 8], "b") for i in range(40)]
     rows += [(2000 + i, f"x{i} y{i} z{i}", "c") for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     model = mixing.fit_domains(table, table.select("doc_id", "domain"), ["a", "b", "c"])
     assert set(model.words) >= {"rude", *(f"m{i}" for i in range(100))}
-    unseen = spark.createDataFrame([(1, "you rude"), (2, "so m77"), (3, "plain")], "doc_id long, text string")
+    unseen = spark.createDataFrame([(1, "you rude!?"), (2, "so m77#"), (3, "plain")], "doc_id long, text string")
     found = {r.doc_id: r.domains for r in mixing.classify(unseen, model).select("doc_id", f"{mixing.MIXTURE}.domains").collect()}
     assert [max(range(3), key=found[i].__getitem__) for i in (1, 2, 3)] == [1, 0, 2]
 

@@ -36,8 +36,10 @@ LABELLED = 20_000
 LEAN = 3
 #: Weight of a marker's absence.  Markers often come together, so each missing one says little.
 ABSENT = 0.3
-#: At white space, stops and commas; other marks stay with their word, as signs of clutter.
+#: At white space, stops and commas.
 _BETWEEN = r"[ \t-\r.,]+"
+#: Marks that may stand at the ends of a word.
+_MARKS = "!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~…–—«»„“”‚‘’¡¿"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,12 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _BETWEEN), "")
 
 
+def _forms(words: Column) -> Column:
+    """Each word as written, since marks are signs of clutter, and without the marks at its ends."""
+    bare = F.transform(words, lambda word: F.btrim(word, F.lit(_MARKS)))
+    return F.array_remove(F.array_distinct(F.concat(words, bare)), "")
+
+
 def _passages(words: Column) -> Column:
     """The smallest two hashes of three words in a row, which near copies mostly share."""
     rows = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
@@ -75,7 +83,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], doc_id:
     chosen = labels.filter(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < part * 1_000_000)
     labelled = keep(
         docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).select(domain, _words(text).alias("words"))
-        .select(domain, F.array_distinct("words").alias("words"), _passages(F.col("words")).alias("passages"))
+        .select(domain, _forms(F.col("words")).alias("words"), _passages(F.col("words")).alias("passages"))
         .groupBy(domain, "passages").agg(F.min("words").alias("words"), F.count("*").alias("copies")), "labelled")
     sizes = {r[domain]: r["n"] for r in labelled.groupBy(domain).agg(F.sum("copies").alias("n")).collect()}
     sizes, n = [sizes.get(d, 0) for d in domains], max(1, sum(sizes.values()))
@@ -129,7 +137,7 @@ def classify(docs: DataFrame, model: Domains, text: str = "text") -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != MIXTURE]
     scored = (docs.select(*others, _words(text).alias("_words"))
               .select(*others, F.size("_words").cast("long").alias("_n_words"),
-                      _present(model, F.array_distinct("_words")).alias("_present"))
+                      _present(model, _forms(F.col("_words"))).alias("_present"))
               .withColumn("_scores", F.array(*map(score, model.base, model.gains)))
               .withColumn("_top", F.array_max("_scores"))
               .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
