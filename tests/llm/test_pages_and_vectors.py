@@ -43,3 +43,13 @@ def test_main_text_without_an_article_element(spark):
     assert found[3] == "Title & n3\n\nText n3 more" and found[8] == "" and found[9] == "a < b c"
     assert len(found) == 10
     assert wrappers.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_text_of_one_page_and_of_copies_stays(spark):
+    page = "<body><h1>Title {0}</h1><p>Text {0}</p>{1}<div>Same on all</div></body>"
+    rows = [(i, "http://a.example/", page.format(i, "<blockquote>Only here</blockquote>" * (i == 3))) for i in range(8)]
+    rows += [(10 + i, "http://b.example/", "<body><h1>One</h1><p>text</p></body>") for i in range(8)]
+    found = {r.page_id: r.text for r in wrappers.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Title 3\n\nText 3\n\nOnly here" and found[4] == "Title 4\n\nText 4"
+    assert {found[10 + i] for i in range(8)} == {"One\n\ntext"}

@@ -210,7 +210,9 @@ def _constants(wrapper: str, pages: int) -> frozenset[tuple[tuple[str, ...], str
     waiting = [((), json.loads(wrapper))] if pages >= _CONSTANT else []
     while waiting:
         path, nodes = waiting.pop()
-        for label, _, text, children in nodes:
+        for label, times, text, children in nodes:
+            if times != "1":  # not on every page
+                continue
             if text and label == "#":
                 found.add((path, text))
             waiting.append(((*path, label) if label else path, children))
@@ -224,6 +226,8 @@ def main_text(page: str | None, wrapper: str, pages: int) -> str:
     if not inner:
         fixed = _constants(wrapper, pages)
         inner = [t for t in texts if (t[0][:_DEPTH], xxhash.xxh64_hexdigest(" ".join(t[2].split()))) not in fixed]
+        if not any(t[2].strip() for t in inner):  # all pages are copies of one text
+            inner = texts
     blocks: dict[int, list[str]] = {}
     for _, block, text, _ in inner:
         blocks.setdefault(block, []).append(text)
