@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -98,6 +99,13 @@ def test_licence_needs_its_sentences_in_order(spark):
     assert found == {1: ["MIT"], 2: [], 3: []}
 
 
+def test_wrapped_licence_after_a_line_without_full_stop(spark):
+    notice = "\n\n".join(textwrap.fill(line, 80) for line in dict(licenses.RULES)["ISC"])
+    rows = [(1, f"Copyright (c) 2024 Ann Lee\n{notice}"), (2, f"Not so: {notice[11:]}")]  # made up for the test
+    found = {r.doc_id: r.licences for r in licenses.recognise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ["ISC"], 2: []}
+
+
 def test_word_encoder_equals_whole_text_encoding():
     encoder, whole = TextEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     for text in filter(None, TEXTS):

@@ -6,7 +6,8 @@ the sequence of identifiers is matched against rules.  A rule is an ordered run
 of identifiers, so a licence is found whatever its line breaks and punctuation
 are, and a sentence that several licences share does not decide alone.  Texts are
 read twice, with sentences running on over line ends and with each line apart,
-because a notice may follow a line that lacks its full stop.
+because a notice may follow a line that lacks its full stop.  For the same reason,
+a sentence that runs on over lines may also begin at any of them.
 
 Defined results: a null, empty or blank text has no licence; a licence found
 twice is listed once; repeated rows are judged each; an empty table gives an
@@ -69,6 +70,13 @@ def _sentences(text: Column, between: str) -> Column:
     return F.flatten(F.transform(F.split(text, between), lambda block: F.split(block, _SENTENCE)))
 
 
+def _from_lines(sentence: Column, most: int) -> Column:
+    """A normalised sentence as it reads from each of its last lines on; ``most`` are the words of the longest known."""
+    lines = F.array_remove(F.transform(F.split(sentence, "\n"), _normal), "")
+    last = F.slice(lines, F.greatest(F.lit(1), F.size(lines) - most + 1), most)
+    return F.transform(last, lambda _, at: F.array_join(F.slice(last, at + 1, most), " "))
+
+
 def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """``licences`` of every document in order of name, and its known ``sentences`` as identifiers."""
@@ -80,13 +88,15 @@ def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = list(dict.fromkeys(part for parts in split.values() for part in parts))
     wanted = [(rules[i][0], "".join(f" {known.index(part) + 1} " for part in parts)) for i, parts in split.items()]
     shortest = min(map(len, known))
+    most = max(len(part.split()) for part in known)
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def identifiers(sentences: Column) -> Column:
         # Normalising never lengthens a sentence, so the shorter ones need no further look.
         return F.filter(F.transform(
             F.filter(sentences, lambda s: F.length(s) >= shortest),
-            lambda s: F.array_position(F.array(*map(F.lit, known)), _normal(s))), lambda i: i > 0)
+            lambda s: F.array_max(F.transform(
+                _from_lines(s, most), lambda part: F.array_position(F.array(*map(F.lit, known)), part)))), lambda i: i > 0)
 
     found = docs.select(
         F.col(doc_id).alias("doc_id"), identifiers(_sentences(whole, _BREAK)).alias("_running"),
