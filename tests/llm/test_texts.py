@@ -106,6 +106,15 @@ def test_wrapped_licence_after_a_line_without_full_stop(spark):
     assert found == {1: ["ISC"], 2: []}
 
 
+def test_every_licence_is_told_from_the_others(spark):
+    table = spark.createDataFrame([(i, "\n".join(f"{n}. {line}" for n, line in enumerate(lines, 1)))
+                                   for i, (_, lines) in enumerate(licenses.RULES)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.recognise(table).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(licenses.RULES)}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "MPL-2.0", "EPL-2.0", "CC0-1.0",
+            "Unlicense"} <= {name for name, _ in licenses.RULES}
+
+
 def test_word_encoder_equals_whole_text_encoding():
     encoder, whole = TextEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     for text in filter(None, TEXTS):

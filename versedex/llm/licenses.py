@@ -19,6 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What the BSD licences share, without the numbers of their conditions.
+_BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+    " disclaimer in the documentation and/or other materials provided with the distribution.",
+]
 #: Licences and the sentences, in order, by which each is recognised.
 RULES: list[tuple[str, list[str]]] = [
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0."]),
@@ -56,6 +65,38 @@ RULES: list[tuple[str, list[str]]] = [
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0."]),
     ("CC-BY-SA-4.0", [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."]),
+    ("BSD-2-Clause", [
+        *_BSD,
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED'
+        " WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A"
+        " PARTICULAR PURPOSE ARE DISCLAIMED."]),
+    ("BSD-3-Clause", [
+        *_BSD,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission."]),
+    ("LGPL-2.1-or-later", [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or"
+        " (at your option) any later version."]),
+    ("LGPL-3.0-or-later", [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version."]),
+    ("AGPL-3.0-or-later", [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version."]),
+    ("MPL-2.0", [
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."]),
+    ("MPL-2.0", [
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."]),
+    ("EPL-2.0", [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"]),
+    ("CC0-1.0", [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring"
+        " rights to this software to the public domain worldwide."]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
 ]
 #: After a full stop, colon or semicolon that white space follows.
 _SENTENCE = r"(?<=[.:;!?])\s+(?=\S)"
