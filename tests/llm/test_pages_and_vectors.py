@@ -53,3 +53,9 @@ def test_text_of_one_page_and_of_copies_stays(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Title 3\n\nText 3\n\nOnly here" and found[4] == "Title 4\n\nText 4"
     assert {found[10 + i] for i in range(8)} == {"One\n\ntext"}
+
+
+def test_headings_named_after_their_words_stay():
+    page = ('<article><h2 id="related-work">Related work</h2><p class="share-price">Up</p><section id="search-results">Found'
+            '</section><div class="related-posts">More</div><p class="share">Send</p></article>')
+    assert wrappers.main_text(page, "[]", 1) == "Related work\n\nUp\n\nFound"

@@ -38,7 +38,7 @@ from versedex.llm.tables import keep
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span"
               " strike strong sub sup time tt u var wbr".split())
@@ -50,6 +50,10 @@ _ASIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie"
     " cookies footer header menu modal nav navbar navigation newsletter notice popup promo promotion related search"
     " share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Elements whose ids are often made from a heading's words.
+_TITLED = set("h1 h2 h3 h4 h5 h6".split()) | _INLINE
+#: Elements that may hold something else inside an article.
+_HOLDERS = set("div section ul ol table".split())
 _MAIN = set("article main".split())
 #: Pages on which a text must be the same to count as part of the template.
 _CONSTANT = 5
@@ -58,9 +62,16 @@ _DEPTH = 40
 Node = list
 
 
-def _label(tag: str, attributes: str) -> str:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    words = {w for name in names.lower().split() for w in (name, *re.split(r"[-_]+", name))}
+def _label(tag: str, attributes: str, inside: bool) -> str:
+    """``inside`` an article, parts of a name count only for elements that may hold something else."""
+    words = set()
+    for kind, a, b, c in _NAMES.findall(attributes) if attributes else ():
+        slug = kind.lower() == "id"
+        if slug and tag in _TITLED:
+            continue
+        whole = inside and (tag not in _HOLDERS or slug and tag == "section")
+        for name in (a or b or c).lower().split():
+            words.update((name,) if whole else (name, *re.split(r"[-_]+", name)))
     if tag in _ASIDE_TAGS or tag not in ("html", "body", *_MAIN) and words & _ASIDE_WORDS:
         return f"{tag}!"
     return f"{tag}*" if tag in _MAIN or "main" in words else tag
@@ -96,7 +107,7 @@ def read(page: str) -> Iterator[tuple[tuple[str, ...], int, str, tuple[int, ...]
                 if all(t in _INLINE for t in tags[last + 1:]):
                     del tags[last:], around[last:], places[last:]
             tags.append(tag)
-            around.append(_label(tag, token[4]))
+            around.append(_label(tag, token[4], any(label[-1] == "*" for label in around)))
             places.append(token.start())
     if at < len(page):
         yield tuple(around), block, page[at:], tuple(places)
