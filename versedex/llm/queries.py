@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versedex.llm import licenses, mixing, neighbours, packing, quality, secrets, simhash, token_counts, token_files, wrappers
+from versedex.llm import (
+    alignment,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    warc,
+    wrappers,
+)
 from versedex.llm.tables import keep
 from versedex.session import job_dir
 
@@ -101,3 +114,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = wrappers.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens under one tokenizer match those under another."""
+    matched = alignment.token_correspondence(
+        _table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    return matched.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every web page, each payload once, and list the records as read back."""
+    pages = _table(spark, folder, "pages")
+    captured, target = job_dir(spark, "captured"), job_dir(spark, "archives")
+    warc.write(pages, captured)
+    warc.deduplicate(spark, captured, target)
+    kind = pages.schema["page_id"].dataType
+    return warc.read(spark, target).select(
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
