@@ -1,10 +1,12 @@
 """Results follow the files: nothing stays cached between jobs."""
 
+import glob
+import shutil
 import uuid
 
-from versedex.operators.index import build_index
-from versedex.plans import corpus
-from versedex.session import job_dir
+from versedex.operators.search import match_keywords
+from versedex.plans import corpus, search, stats
+from versedex.session import job_dir, store
 
 
 def _cached(spark):
@@ -24,14 +26,48 @@ def test_corpus_size_counts_files_added_since(spark):
     assert corpus.corpus_size(spark, root).first()[0] == 5
 
 
-def test_release_leaves_nothing_cached(spark):
+def _add_unseen(spark, root, songs):
+    """Put more files into a table without Spark noticing, as another program would."""
+    aside = job_dir(spark, "aside")
+    songs.coalesce(1).write.parquet(aside)
+    for part in glob.glob(f"{aside}/part-*"):
+        shutil.copy(part, f"{root}/lyric_files.parquet")
+
+
+def test_every_job_sees_files_added_by_others(spark):
+    root = job_dir(spark, "fresh")
+    _songs(spark, 0, 3).write.parquet(f"{root}/lyric_files.parquet")
     before = _cached(spark)
-    index = build_index(_songs(spark, 0, 4))
-    assert index.table.count() > 0 and _cached(spark) > before
-    index.release()
+    for songs in (3, 5):
+        assert search.search_keywords(spark, root, "river number4", k=9).count() == songs
+        assert corpus.corpus_size(spark, root).first()[0] == songs
+        assert corpus.postings_tf_idf(spark, root).count() == 3 * songs
+        assert stats.corpus_summary(spark, root).first()["vocabulary"] == 2 + songs
+        assert search.search_keywords(spark, root, "number4").count() == (1 if songs > 4 else 0)
+        _add_unseen(spark, root, _songs(spark, 3, 2))
     assert _cached(spark) == before
 
 
+def test_looking_up_a_rare_token_skips_most_rows(spark):
+    songs = spark.range(40_000).selectExpr("id as doc_id", "concat('n', id) as token", "1.0 as tf_idf")
+    spark.conf.set("parquet.block.size", 50_000)
+    try:
+        index = store(songs.repartition(2), "lookup", look_up="token")
+    finally:
+        spark.conf.unset("parquet.block.size")
+    found = match_keywords(index, ["n777"])
+    assert [r["doc_id"] for r in found.collect()] == [777]
+    assert _rows_scanned(found) < 10_000
+
+
+def _rows_scanned(df):
+    """Rows that the scan of an executed plan gave."""
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().head()
+    return plan.metrics().get("numOutputRows").get().value()
+
+
 def test_analysis_needs_no_shuffle(spark, data_dir):
     plan = corpus.analyze_text(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "InMemoryTableScan" not in plan

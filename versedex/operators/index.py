@@ -16,28 +16,24 @@ from pyspark.sql import functions as F
 
 from versedex.operators.analyze import analyzed_files
 from versedex.operators.weighting import weigh
+from versedex.session import store
 
 INDEX_COLUMNS = ("doc_id", "doc_name", "doc_path", "token", "tf_idf")
 
 
 @dataclass
 class Index:
-    """An index and the corpus it was built from, both persisted until ``release``."""
+    """An index and the corpus it was built from, both stored in the shared folder."""
 
     docs: DataFrame  # kept documents: doc_id, doc_name, doc_path, ..., n_raw, words
     n: int  # N, the number of kept documents
     postings: DataFrame  # doc_id, doc_name, doc_path, token, tf, df, idf, tf_idf
-    analyzed: DataFrame  # what is persisted of the corpus
 
     @property
     def table(self) -> DataFrame:
         """The five-column index used by search."""
         return self.postings.select(*INDEX_COLUMNS)
 
-    def release(self) -> None:
-        self.postings.unpersist()
-        self.analyzed.unpersist()
-
 
 def build_index(
     files: DataFrame,
@@ -55,12 +51,9 @@ def build_index(
     per-document column such as the collection) through the term-frequency
     aggregate; they are functions of the id, so no join back is needed.
     """
-    # Persisting before the filter keeps the regex chain from being copied into it.
-    analyzed = analyzed_files(files, text_col, keep, patterns, stop_words, language_col).persist()
-    docs = analyzed.where(F.col("n_raw") > 0)
+    docs = store(analyzed_files(files, text_col, keep, patterns, stop_words, language_col), "analyzed").where(F.col("n_raw") > 0)
     n = docs.count()
-    postings = weigh(docs, "words", tuple(keep), n).persist()
-    return Index(docs=docs, n=n, postings=postings, analyzed=analyzed)
+    return Index(docs=docs, n=n, postings=store(weigh(docs, "words", tuple(keep), n), "postings", look_up="token"))
 
 
 def sorted_index(index: DataFrame) -> DataFrame:

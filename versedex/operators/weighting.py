@@ -8,15 +8,13 @@ tf_idf(d, t) = tf(d, t) * idf(t)
 
 Plan shape, chosen for large corpora:
 
-* Documents arrive hash-partitioned by id, so ``term_frequency`` groups by
-  (id, token) inside each partition: the aggregate needs no exchange.
-* ``document_frequency`` counts the term-frequency rows per token, with
-  map-side partial counts, so a token found in most documents costs one
-  partial row per partition instead of a skewed window.
-* N is a count of the persisted documents, a single number.
-* The vocabulary joins the term frequencies as a broadcast only when its row
-  count is under a checked bound; otherwise it is a shuffle join on token,
-  where adaptive execution splits the hot tokens.
+* ``term_frequency`` groups by (id, token), with partial counts where the
+  words are read.
+* ``document_frequency`` counts the term-frequency rows per token, again with
+  partial counts, so a token found in most documents costs one row per task.
+* N is a single number.
+* The vocabulary joins the term frequencies on the token.  Spark sends it to
+  every task only if it is small, and splits the part of a very common token.
 """
 
 from __future__ import annotations
@@ -94,7 +92,7 @@ def join_tf_idf(tf: DataFrame, vocab: DataFrame, token_col: str = "token", tf_co
 def weigh(docs: DataFrame, tokens_col: str = "words", keys: Sequence[str] = ("doc_id",),
           n: int | None = None) -> DataFrame:
     """Postings with ``keys, token, tf, df, idf, tf_idf`` for documents already
-    keyed and partitioned by their id.  ``n`` defaults to the row count of ``docs``."""
+    keyed by their id.  ``n`` defaults to the row count of ``docs``."""
     n = corpus_size(docs) if n is None else n
     tf = term_frequency(docs, tokens_col, keys)
     return join_tf_idf(tf, vocabulary(tf, n))

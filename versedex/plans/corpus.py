@@ -32,12 +32,12 @@ def lyric_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lyric_index(spark: SparkSession, root: str) -> Index:
-    """The word-weight index of all lyric files, persisted for reuse."""
+    """The word-weight index of all lyric files."""
     return build_index(lyric_files(spark, root))
 
 
 def analyzed(spark: SparkSession, root: str) -> DataFrame:
-    """Kept documents with their words, partitioned by id and persisted."""
+    """Kept documents with their words."""
     return analyzed_corpus(lyric_files(spark, root))
 
 
@@ -108,9 +108,7 @@ def postings_tf_idf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postings_with_documents(spark: SparkSession, root: str) -> DataFrame:
-    """TF-IDF rows with the file's columns and words.  The corpus is analyzed
-    once; postings and documents share its id partitioning, so attaching the
-    document columns needs no further shuffle."""
+    """TF-IDF rows with the file's columns and words."""
     docs = analyzed_corpus(lyric_files(spark, root), keep=(
         "doc_id", "collection_id", "doc_name", "doc_path", "size_bytes", "modified_at"))
     weights = weigh(docs, "words", ("doc_id",))
@@ -127,7 +125,6 @@ def index_lyric_files(spark: SparkSession, root: str, table: str | None = None)
     idx = lyric_index(spark, root)
     table = table or job_dir(spark, "lyric_index")
     publish(idx.table, table)
-    idx.release()
     return sorted_index(read_published(spark, table))
 
 
@@ -139,7 +136,6 @@ def index_texts(docs: DataFrame, table: str, key: str, text: str, language: str,
     Each row loses the stop words of its own language; weights span all languages."""
     idx = build_index(docs, text, (key, *carry), stop_words=stop_lists, language_col=language)
     publish(idx.postings.select(key, *carry, "token", "tf_idf"), table)
-    idx.release()
     return read_published(docs.sparkSession, table)
 
 

@@ -90,7 +90,6 @@ def posting_lists(spark: SparkSession, root: str) -> DataFrame:
     )
     table = job_dir(spark, "posting_lists")
     publish(out, table)
-    idx.release()
     return read_published(spark, table)
 
 

@@ -30,6 +30,22 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/versedex/{job}/{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, job: str, look_up: str | None = None) -> DataFrame:
+    """Write ``df`` once as a table of its own under the shared folder and read it back.
+
+    Unlike a cached DataFrame, the table belongs to this run alone: a later job
+    that reads the same files again sees them as they are then.  It also outlives
+    lost executors.  The files stay until the shared folder is cleaned.
+
+    ``look_up`` names a column that rows are looked up by.  They are sorted by it
+    in every file and Bloom filters are kept, so that a lookup skips most row groups."""
+    path, writer = job_dir(df.sparkSession, job), df.write
+    if look_up:
+        writer = df.sortWithinPartitions(look_up).write.option(f"parquet.bloom.filter.enabled#{look_up}", "true")
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame to reliable storage and cut its lineage.
 
