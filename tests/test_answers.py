@@ -81,8 +81,8 @@ def test_search_reads_any_column_names(spark):
     assert one.columns == ["rank", "song", "title", "place", "doc_rank"]
     assert [r["song"] for r in one.orderBy("rank").collect()] == [1, 3]
     asks = spark.createDataFrame([(7, ["sea", "sky"], 3), (8, ["Sea"], 3)], "log_id long, keywords array<string>, k int")
-    for depth in (None, 1, 20):
-        many = search_batch(index, asks, columns=names, decimals=6, head_depth=depth)
+    for by_blocks in (False, True):
+        many = search_batch(index, asks, columns=names, decimals=6, by_blocks=by_blocks)
         assert [(r["log_id"], r["song"]) for r in many.orderBy("log_id", "rank").collect()] == [(7, 1), (7, 3), (7, 2)]
     with pytest.raises(ValueError, match="no column weight"):
         search_documents(index, ["sea"], 2, IndexColumns("song", "title", "place", "term", "weight"))

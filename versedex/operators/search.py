@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versedex.functions.keywords import extract_keywords, query_key
-from versedex.operators.topk import top_k_per_group
-from versedex.session import pin
+from versedex.operators.topk import rank_in_groups, top_k_per_group
+from versedex.session import pin, spread, store
 
 DOC_COLUMNS = ("doc_id", "doc_name", "doc_path")
 RESULT_COLUMNS = ("rank", "doc_id", "doc_name", "doc_path", "doc_rank")
@@ -98,63 +98,80 @@ def search_documents(index: DataFrame, keywords: Sequence[str], k: int = 5,
     return columns.name(ranked.select(*RESULT_COLUMNS))
 
 
-# Postings read per keyword before the threshold test of ``search_batch``.
-HEAD_DEPTH = 20
+# Postings read per keyword and wanted answer in the first step, and how many times more in each next one.
+FIRST_READ, GROWTH = 2, 8
+# A query that has to read more than one in so many postings of its longest list is scored in full.
+FULL_SCORING = 8
 
 
 def _score_all(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """Exact scores of every document matching each distinct query."""
-    return (
-        terms.join(postings, "token")
-        .groupBy("_qkey", "_kmax", "doc_id")
-        .agg(exact_sum().alias("doc_rank"))
-    )
+    return terms.join(postings, "token").groupBy("_q", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank"))
 
 
-def _score_heads(terms: DataFrame, postings: DataFrame, depth: int,
-                 decimals: int | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Threshold shortcut: score only the documents in each keyword's head
-    postings, and keep a query's answer only where it is provably exact.
-
-    A query reads min(depth, 2k) postings per keyword.  A document outside
-    all of its heads scores at most the sum, over the query's keywords, of the
-    keyword's weight just past that depth; when the k-th candidate score is
-    above that bound (or every keyword's list fits in its head), no unseen
-    document can enter the top k.  A one-keyword query is settled whenever its
-    head holds k postings: the head is already in (weight, id) order, so an
-    unseen posting of equal weight has a larger id.  Scores compared after
-    rounding widen the bound by one unit of the last place.  Returns the scored
-    candidates of the queries it settles, the set of settled queries, and the
-    persisted frames to release afterwards."""
-    used = postings.join(terms.select("token").distinct(), "token", "left_semi")
+def _best(scored: DataFrame, decimals: int | None, tie_col: str = "doc_id") -> DataFrame:
+    """The answers of every distinct query among scored documents, with their ``rank``."""
+    return top_k_per_group(scored, ["_q"], [compared("doc_rank", decimals).desc(), F.col(tie_col)], "_kmax", salt_of="doc_id")
+
+
+def posting_blocks(postings: DataFrame, decimals: int | None = None) -> DataFrame:
+    """The postings of every token in order of weight, cut into growing blocks.
+
+    ``place`` counts a token's postings from 1.  The blocks, ``GROWTH`` times as
+    long each as the one before, are kept apart, so that reading the heaviest
+    postings does not touch the others.  The first posting of a block has the
+    highest weight of all that follow, which bounds what is left unread."""
+    ranked = rank_in_groups(postings, "token", [compared("tf_idf", decimals).desc(), F.col("doc_id")], "place")
+    block = F.ceil(F.log(float(GROWTH), F.col("place") / GROWTH)).cast("int")
+    return store(ranked.withColumn("block", F.greatest(block, F.lit(0))), "posting_blocks", folders=["block"])
+
+
+def _settle(terms: DataFrame, blocks: DataFrame, postings: DataFrame, step: int,
+            decimals: int | None) -> tuple[DataFrame, DataFrame]:
+    """Read the heaviest postings of every keyword and score the documents in them.
+
+    A document outside them scores at most the sum, over the query's keywords, of
+    the weight of the next posting.  Where the k-th best score is above that, or no
+    posting is left, the answer is exact.  Scores compared after rounding widen the
+    bound by one unit of the last place.  Returns the ranked answers of the queries
+    so settled, and the keywords of the others."""
     unit = 0.0 if decimals is None else 10.0 ** -decimals
-    heads = top_k_per_group(used, ["token"], [compared("tf_idf", decimals).desc(), F.col("doc_id")],
-                            depth + 1, "_r").persist()
-    # Each query reads min(depth, 2k) postings per keyword; its bound is the
-    # weight just past that depth.
-    qterms = terms.withColumn("_dq", F.least(F.lit(depth), F.col("_kmax") * 2))
-    nexts = qterms.join(heads, (qterms["token"] == heads["token"]) & (heads["_r"] == qterms["_dq"] + 1), "left")
-    per_query = nexts.groupBy("_qkey").agg(
-        F.sum(F.greatest(heads["tf_idf"] + unit, F.lit(0.0))).alias("_bound"),
-        F.max(heads["tf_idf"].isNotNull().cast("int")).alias("_open"),
-        F.count(F.lit(1)).alias("_terms"))
-    cand = (qterms.join(heads.select("token", "doc_id", "_r"), "token")
-            .where(F.col("_r") <= F.col("_dq"))
-            .select("_qkey", "_kmax", "doc_id").distinct())
-    full = (cand.join(terms.select("_qkey", "token"), "_qkey")
-            .join(postings, ["doc_id", "token"])
-            .groupBy("_qkey", "_kmax", "doc_id").agg(exact_sum().alias("doc_rank")))
-    kth = top_k_per_group(full, ["_qkey"], [compared("doc_rank", decimals).desc(), F.col("doc_id")], "_kmax",
-                          rank_col="_rk", salt_of="doc_id").persist()
-    settled = (
-        kth.groupBy("_qkey", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min(compared("doc_rank", decimals)).alias("_kth"))
-        .join(per_query, "_qkey")
-        .where((F.col("_open") == 0) | ((F.col("_n") >= F.col("_kmax")) & (
-            (F.col("_kth") > F.col("_bound") * (1 + 1e-12) + unit) | (F.col("_terms") == 1))))
-        .select("_qkey")
-    ).persist()
-    done = kth.drop("_rk").join(settled, "_qkey", "left_semi")
-    return done, settled, [heads, kth, settled]
+    reach = F.col("_kmax") * FIRST_READ * GROWTH**step
+    most = terms.agg(F.max(reach)).first()[0] or 0
+    read = terms.join(blocks.where(F.col("place") <= most + 1), "token").where(F.col("place") <= reach + 1)
+    past = F.col("place") > reach
+    bounds = read.where(past).groupBy("_q").agg(F.sum(F.greatest(F.col("tf_idf") + unit, F.lit(0.0))).alias("_bound"))
+    seen = read.where(~past).select("_q", "_kmax", "doc_id").distinct().join(terms.select("_q", "token"), "_q")
+    scores = seen.join(postings.hint("shuffle_hash"), ["doc_id", "token"]).groupBy("_q", "_kmax", "doc_id").agg(
+        exact_sum().alias("doc_rank"))
+    best = store(_best(scores, decimals), "best_so_far")
+    kth = best.groupBy("_q", "_kmax").agg(F.count(F.lit(1)).alias("_n"), F.min(compared("doc_rank", decimals)).alias("_kth"))
+    sure = (F.col("_n") >= F.col("_kmax")) & (F.col("_kth") > F.col("_bound") * (1 + 1e-12) + unit)
+    # Queries without a bound have no posting left to read; those without answers have no posting at all.
+    unsure = kth.join(bounds, "_q").where(~sure).select("_q")
+    rest = spread(terms.join(unsure, "_q", "left_semi"), "open_queries")
+    return best.join(rest.select("_q").distinct(), "_q", "left_anti"), rest
+
+
+def _search_by_blocks(terms: DataFrame, postings: DataFrame, decimals: int | None) -> DataFrame:
+    """The ranked answers of every distinct query, reading no more of the posting lists than needed."""
+    used = postings.join(terms.select("token").distinct(), "token", "left_semi")
+    blocks = posting_blocks(used, decimals)
+    lengths = blocks.groupBy("token").agg(F.max("place").alias("_length"))
+    longest = terms.join(lengths, "token").groupBy("_q").agg(F.max("_length").alias("_longest"), F.count(F.lit(1)).alias("_found"))
+    known = spread(terms.join(lengths.select("token"), "token", "left_semi").join(longest, "_q"), "query_terms")
+    # The postings of a single keyword are in the order of the answer.
+    single = known.where("_found = 1").join(blocks, "token").where("place <= _kmax").select(
+        "_q", "_kmax", "doc_id", F.col("tf_idf").alias("doc_rank"), F.col("place").alias("rank"))
+    answers, rest, step = single, known.where("_found > 1"), 0
+    while True:
+        settled, rest = _settle(rest, blocks, postings, step, decimals)
+        step += 1
+        worth = F.col("_kmax") * FIRST_READ * GROWTH**step * FULL_SCORING < F.col("_longest")
+        in_full = _best(_score_all(rest.where(~worth), postings), decimals)
+        answers, rest = answers.unionByName(settled).unionByName(in_full), rest.where(worth)
+        if rest.isEmpty():
+            return answers
 
 
 def search_batch(
@@ -165,7 +182,7 @@ def search_batch(
     k_col: str = "k",
     tie_col: str = "doc_id",
     documents: DataFrame | None = None,
-    head_depth: int | None = HEAD_DEPTH,
+    by_blocks: bool = True,
     columns: IndexColumns = IndexColumns(),
     decimals: int | None = None,
 ) -> DataFrame:
@@ -173,48 +190,39 @@ def search_batch(
 
     Rows with no keywords or k <= 0 give nothing.  ``documents`` (doc_id,
     doc_name, doc_path) supplies names; by default they come from the index.
-    With ``head_depth`` set (and ties broken by id), most queries are settled
-    from the keywords' head postings and only the rest are scored in full.
+    With ``by_blocks`` (and ties broken by id), posting lists are read from their
+    heaviest end until a query is settled; otherwise every match is scored.
     ``columns`` names the index's columns, and the answers carry those names.
     ``decimals`` ranks by the rounded score, so that scores which differ only by
     the way they were added up tie; ``doc_rank`` itself is not rounded.
     The answers are checkpointed, so the call runs the search.
     """
     index = columns.read(index)
-    asks = queries.where((F.size(keywords_col) > 0) & (F.col(k_col) > 0)).select(
-        query_id, query_key(keywords_col).alias("_qkey"), F.col(k_col).alias("_k")
-    )
-    distinct = asks.groupBy("_qkey").agg(F.max("_k").alias("_kmax"))
-    terms = distinct.select("_qkey", "_kmax", F.explode(F.split("_qkey", " ")).alias("token")).persist()
+    asks = spread(queries.where((F.size(keywords_col) > 0) & (F.col(k_col) > 0)).select(
+        query_id, query_key(keywords_col).alias("_qkey"), F.col(k_col).alias("_k")), "questions")
+    # Numbers stand for keyword sets from here on.
+    distinct = store(asks.groupBy("_qkey").agg(F.max("_k").alias("_kmax")).withColumn(
+        "_q", F.monotonically_increasing_id()), "distinct_queries")
+    terms = distinct.select("_q", "_kmax", F.explode(F.split("_qkey", " ")).alias("token"))
     postings = index.select("token", "doc_id", "tf_idf")
-    held = [terms]
-    if head_depth and tie_col == "doc_id":
-        done, settled, more = _score_heads(terms, postings, head_depth, decimals)
-        held += more
-        rest = terms.join(settled, "_qkey", "left_anti")
-        scored = done.unionByName(_score_all(rest, postings))
+    if by_blocks and tie_col == "doc_id":
+        best = _search_by_blocks(terms, postings, decimals)
     else:
         scored = _score_all(terms, postings)
-    if tie_col != "doc_id":
-        names = (documents if documents is not None else index).select("doc_id", tie_col).distinct()
-        scored = scored.join(names, "doc_id")
-    best = top_k_per_group(
-        scored, ["_qkey"], [compared("doc_rank", decimals).desc(), F.col(tie_col)], "_kmax", salt_of="doc_id"
-    )
+        if tie_col != "doc_id":
+            names = (documents if documents is not None else index).select("doc_id", tie_col).distinct()
+            scored = scored.join(names, "doc_id")
+        best = _best(scored, decimals, tie_col)
     docs = documents if documents is not None else index.select(*DOC_COLUMNS).distinct()
     if tie_col != "doc_id":
         best = best.drop(tie_col)
-    named = best.join(docs.select(*DOC_COLUMNS), "doc_id")
+    named = best.join(docs.select(*DOC_COLUMNS), "doc_id").join(distinct.select("_q", "_qkey"), "_q")
     answers = (
         asks.join(named, "_qkey")
         .where(F.col("rank") <= F.col("_k"))
         .select(query_id, "rank", *DOC_COLUMNS, "doc_rank")
     )
-    # Pin the answers on reliable storage, then release the intermediates.
-    result = columns.name(pin(answers))
-    for frame in held:
-        frame.unpersist()
-    return result
+    return columns.name(pin(answers))
 
 
 def number_results(results: DataFrame, pos_col: str = "rank") -> DataFrame:

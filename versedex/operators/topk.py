@@ -5,7 +5,7 @@ the map side before the shuffle, so a group holding a third of all rows still
 moves only k rows per partition.  With a per-group k (a column), the rows are
 first ranked within (group, salt) buckets, cut to k there, and only those
 survivors are ranked again per group; the result is exact because every
-global top-k row is in its bucket's top k.
+global top-k row is in its bucket's top k.  ``rank_in_groups`` ranks all rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from versedex.session import store
+
 # Buckets a group is split into before the per-group ranking.
 SALT_BUCKETS = 32
 
@@ -48,3 +50,17 @@ def top_k_per_group(
         .withColumn(rank_col, F.row_number().over(final))
         .where(F.col(rank_col) <= F.col(k))
     )
+
+
+def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows with their place in their group, from 1, however large a group is.
+
+    The rows are sorted over all tasks.  Where a task's part of a group starts
+    follows from the counts of the tasks before it, one row per task and group."""
+    at, task = F.monotonically_increasing_id(), F.shiftright("_at", 33)
+    dealt = df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+    placed = store(dealt.withColumn("_at", at).withColumn("_task", task), "ranked")
+    counts = placed.groupBy(group, "_task").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_task")) - F.col("_n")
+    parts = counts.select(group, "_task", (before - F.col("_first") + 1).alias("_shift"))
+    return placed.join(parts, [group, "_task"]).withColumn(rank_col, F.col("_at") + F.col("_shift")).select(*df.columns, rank_col)

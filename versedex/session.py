@@ -8,6 +8,7 @@ callers (tests, notebooks) set that option when their session lacks it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,7 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/versedex/{job}/{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, job: str, look_up: str | None = None) -> DataFrame:
+def store(df: DataFrame, job: str, look_up: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as a table of its own under the shared folder and read it back.
 
     Unlike a cached DataFrame, the table belongs to this run alone: a later job
@@ -38,12 +39,18 @@ def store(df: DataFrame, job: str, look_up: str | None = None) -> DataFrame:
     lost executors.  The files stay until the shared folder is cleaned.
 
     ``look_up`` names a column that rows are looked up by.  They are sorted by it
-    in every file and Bloom filters are kept, so that a lookup skips most row groups."""
+    in every file and Bloom filters are kept, so that a lookup skips most row groups.
+    ``folders`` names columns with few values whose rows are kept, and read, apart."""
     path, writer = job_dir(df.sparkSession, job), df.write
     if look_up:
         writer = df.sortWithinPartitions(look_up).write.option(f"parquet.bloom.filter.enabled#{look_up}", "true")
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.partitionBy(*folders).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def spread(df: DataFrame, job: str) -> DataFrame:
+    """``store`` a small table that later steps multiply, in as many parts as shuffles have."""
+    return store(df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), job)
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MARKERS = "_published"
 
@@ -36,7 +37,7 @@ def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table}/v={version}")
     spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
+    spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.mode("overwrite").json(
         f"{table}/{_MARKERS}/{version}"
     )
     return version
