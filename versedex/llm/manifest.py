@@ -112,18 +112,21 @@ def _descend(records: DataFrame, tops: DataFrame, wanted: DataFrame, height: int
         requests.append(requests[-1].select("grp", _up("rank").alias("rank")).distinct())
     nodes = None
     for h in range(height, -1, -1):
-        found = tops.where(F.col("height") == h).select(
+        entered = tops.where(F.col("height") == h).select(
             "grp", F.lit(0).cast("long").alias("rank"), F.col("digest").alias("node"), "path")
+        found = requests[h].join(entered, ["grp", "rank"])
         if nodes is not None:
-            digit = F.col("digit")
+            # Eight requests share a parent, so its path travels once and is extended where they meet.
             opened = nodes.join(records, nodes["node"] == records["digest"]).select(
-                "grp", "rank", "path", "children", F.explode(F.sequence(F.lit(0), F.size("children") - 1)).alias("digit"))
+                "grp", F.col("rank").alias("parent"), F.col("path").alias("above"), "children")
+            digit = F.col("rank").bitwiseAND((1 << BITS) - 1).cast("int")
             siblings = F.struct(F.array_join(F.slice("children", 1, digit), "").alias("left"),
                                 F.array_join(F.slice("children", digit + 2, 1 << BITS), "").alias("right"))
-            found = found.unionByName(opened.select(
-                "grp", (F.shiftleft("rank", BITS) + digit).alias("rank"), F.get("children", digit).alias("node"),
-                F.concat("path", F.array(siblings)).alias("path")))
-        nodes = requests[h].join(found, ["grp", "rank"])
+            below = requests[h].withColumn("parent", _up("rank")).join(opened, ["grp", "parent"])
+            found = found.unionByName(below.select(
+                *requests[h].columns, F.get("children", digit).alias("node"),
+                F.concat("above", F.array(siblings)).alias("path")))
+        nodes = found
     return nodes
 
 
