@@ -12,14 +12,14 @@ import json
 import sys
 from array import array
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words remembered at once, each as whole words and as their parts.
-MEMORY = 500_000
+MEMORY = 800_000
 #: Characters that normalization only lower-cases: printable ASCII and the letters of Latin-1.
 _PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 #: Marks that end a word as one part of their own.
@@ -55,7 +55,7 @@ class TextEncoder:
         self._letters = {c: alone.pre_tokenize_str(chr(c))[0][0] for c in range(33, 256)
                          if _PLAIN.fullmatch(chr(c))}
         self._ids, self._part_ids = _Memo(self._word_ids), _Memo(self._encode_part)
-        self._spans = _Memo(self._word_spans)
+        self._spans, self._part_sizes = _Memo(self._word_spans), _Memo(self._measure_part)
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
@@ -86,10 +86,16 @@ class TextEncoder:
             return None
         return self._split.findall(word.lower())
 
-    def _encode_part(self, part: str) -> tuple[bytes, list[int]]:
-        """Ids of one part of a lower-cased word, and how many bytes each covers."""
-        tokens = self._model.tokenize(part if part.isascii() else part.translate(self._letters))
-        return _packed([t.id for t in tokens]), [len(t.value.removesuffix(self._suffix)) for t in tokens]
+    def _tokens(self, part: str) -> list:
+        """Tokens of one part of a lower-cased word."""
+        return self._model.tokenize(part if part.isascii() else part.translate(self._letters))
+
+    def _encode_part(self, part: str) -> bytes:
+        return _packed([t.id for t in self._tokens(part)])
+
+    def _measure_part(self, part: str) -> bytes:
+        """How many bytes each token of a part covers, packed like ids."""
+        return _packed([len(t.value.removesuffix(self._suffix)) for t in self._tokens(part)])
 
     def _word_ids(self, word: str) -> bytes:
         if not word:
@@ -97,7 +103,7 @@ class TextEncoder:
         parts = self._parts(word)
         if parts is None:
             return _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        return b"".join([self._part_ids[part][0] for part in parts])
+        return b"".join([self._part_ids[part] for part in parts])
 
     def _word_spans(self, word: str) -> bytes:
         if not word:
@@ -105,7 +111,8 @@ class TextEncoder:
         parts = self._parts(word)
         if parts is None:
             return _packed(chain(*self._tokenizer.encode(word, add_special_tokens=False).offsets))
-        ends = list(accumulate(n for part in parts for n in self._part_ids[part][1]))
+        sizes = b"".join([self._part_sizes[part] for part in parts])
+        ends = np.cumsum(np.frombuffer(sizes, _SPAN)).tolist()
         starts = [0, *ends[:-1]]
         if not word.isascii():  # from bytes to the characters they belong to
             owner = [i for i, c in enumerate(word) for _ in c.encode()]
