@@ -14,6 +14,7 @@ from versedex.functions.text import strip_contractions as strip_contractions_col
 from versedex.functions.text import strip_punctuation as strip_punctuation_col
 from versedex.operators.analyze import analyzed_corpus, with_raw_words
 from versedex.operators.index import Index, build_index, sorted_index
+from versedex.operators.registry import new_ids
 from versedex.operators.weighting import assign_doc_ids as assign_ids
 from versedex.operators.weighting import document_frequency as df_counts
 from versedex.operators.weighting import idf_expr, term_frequency as tf_counts
@@ -21,6 +22,7 @@ from versedex.operators.weighting import tf_idf, weigh
 from versedex.session import job_dir
 from versedex.sinks import publish, read_published
 from versedex.sources.tables import load_table
+from versedex.sources.text_folder import read_text_folder
 
 # Languages with a stop list of their own, and Spark's name of that list.
 STOP_LISTS = {"de": "german", "es": "spanish", "fr": "french"}
@@ -128,6 +130,19 @@ def index_lyric_files(spark: SparkSession, root: str, table: str | None = None)
     return sorted_index(read_published(spark, table))
 
 
+def folder_index(spark: SparkSession, folder: str) -> Index:
+    """The word-weight index of the text files directly in a folder, each with an id made from its path."""
+    files = read_text_folder(spark, folder)
+    ids = new_ids(files, spark.createDataFrame([], "doc_id long"))
+    return build_index(files.join(ids, "doc_path"))
+
+
+def index_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Index a folder of text files, publish the index as ``table`` and return it."""
+    publish(folder_index(spark, folder).table, table)
+    return read_published(spark, table)
+
+
 def index_texts(docs: DataFrame, table: str, key: str, text: str, language: str, carry: Sequence[str],
                 stop_lists: Mapping[str, Iterable[str]]) -> DataFrame:
     """Index a multilingual text table under its own column names, publish it as
