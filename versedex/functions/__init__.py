@@ -4,7 +4,6 @@ from versedex.functions.keywords import extract_keywords, query_key
 from versedex.functions.stopwords import default_stop_words, spark_english_stop_words
 from versedex.functions.text import (
     CONTRACTION_PATTERNS,
-    analyze_column,
     remove_stop_words,
     strip_contractions,
     strip_punctuation,
@@ -13,7 +12,6 @@ from versedex.functions.text import (
 
 __all__ = [
     "CONTRACTION_PATTERNS",
-    "analyze_column",
     "default_stop_words",
     "extract_keywords",
     "query_key",

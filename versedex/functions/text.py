@@ -92,13 +92,3 @@ def remove_stop_words_by_language(tokens: Column | str, language: Column | str,
     for name, words in stop_lists.items():
         kept = F.when(_col(language) == name, remove_stop_words(tokens, words)).otherwise(kept)
     return kept
-
-
-def analyze_column(
-    text: Column | str,
-    patterns: Sequence[str] | None = None,
-    stop_words: Iterable[str] | None = None,
-) -> tuple[Column, Column]:
-    """Raw tokens and kept words of a text column: steps 1-3, then step 4."""
-    raw = tokenize(strip_punctuation(strip_contractions(text, patterns)))
-    return raw, remove_stop_words(raw, stop_words)
