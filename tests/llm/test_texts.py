@@ -59,6 +59,25 @@ def test_host_that_fails_as_a_whole_is_rejected(spark):
     assert kept == {"fine": 400, "tiny": 1}
 
 
+def test_hosts_are_judged_by_the_usual_rate(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(f"h{i % 9}", "x" if i % 90 < 9 else good) for i in range(1800)]  # one in ten fails everywhere
+    rows += [("worse", good if i % 10 < 3 else "x") for i in range(200)]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "source string, text string")))
+    kept = {r.source: r["count"] for r in judged.filter(f"{quality.REPORT}.kept").groupBy("source").count().collect()}
+    assert kept == {f"h{i}": 180 for i in range(9)}
+
+
+def test_columns_named_like_helpers_are_carried(docs):
+    names = ["_words", "_lines", "row", "report", "rejected", "digest", "known", "spans", "_present", "host", "a.b"]
+    wide = docs.drop("n_words").withColumns({name: F.lit(name) for name in names})
+    model = mixing.Domains(["one"], [0.0], [[1.0]])
+    for result, added in ((quality.judge(quality.measure(wide)), quality.REPORT), (mixing.classify(wide, model), mixing.MIXTURE),
+                          (secrets.attach(wide, secrets.scan_unseen(wide)), "secret_spans")):
+        assert result.columns == [*wide.columns, added]
+        assert {tuple(r) for r in result.select(*(f"`{name}`" for name in names)).collect()} == {tuple(names)}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     generator = np.random.default_rng(5)
     centre = generator.integers(0, 2**63, 40)
@@ -115,6 +134,25 @@ def test_every_licence_is_told_from_the_others(spark):
             "Unlicense"} <= {name for name, _ in licenses.RULES}
 
 
+def test_names_statements_and_titles_of_licences(spark):
+    bsd = dict(licenses.RULES)["BSD-2-Clause"]
+    named = textwrap.fill("Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote"
+                          " products derived from this software without specific prior written permission.", 60)
+    by = "\n".join(bsd).replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "Ann Lee and J. Doe")
+    texts = {
+        "\n".join([*bsd[:3], f"3. {named}", bsd[3]]): ["BSD-3-Clause"], by: ["BSD-2-Clause"],
+        "Intro.\nThis project is licensed under the MIT License.": ["MIT"],
+        "My small tool is released under the terms of the Apache License 2.0 - see the LICENSE file.": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only\nint x;": ["GPL-2.0-only"],
+        "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+        "The bridge is under the MIT campus.": [], "Neither the name of the rose nor the names of its readers matter.": [],
+    }  # notices made up for the test
+    found = {r.doc_id: r.licences for r in licenses.recognise(
+        spark.createDataFrame(list(texts.items()), "doc_id string, licences array<string>")
+        .selectExpr("doc_id", "doc_id as text")).collect()}
+    assert found == texts
+
+
 def test_word_encoder_equals_whole_text_encoding():
     encoder, whole = TextEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
     for text in filter(None, TEXTS):

@@ -7,7 +7,8 @@ of identifiers, so a licence is found whatever its line breaks and punctuation
 are, and a sentence that several licences share does not decide alone.  Texts are
 read twice, with sentences running on over line ends and with each line apart,
 because a notice may follow a line that lacks its full stop.  For the same reason,
-a sentence that runs on over lines may also begin at any of them.
+a sentence that runs on over lines may also begin at any of them.  Names that
+notices fill in, of holders and of projects, are brought to one wording first.
 
 Defined results: a null, empty or blank text has no licence; a licence found
 twice is listed once; repeated rows are judged each; an empty table gives an
@@ -16,6 +17,9 @@ empty result.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +78,14 @@ RULES: list[tuple[str, list[str]]] = [
         *_BSD,
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
         " products derived from this software without specific prior written permission."]),
+    ("BSD-3-Clause", [
+        *_BSD,
+        "The name of the author may not be used to endorse or promote products derived from this software without"
+        " specific prior written permission."]),
+    ("BSD-4-Clause", [
+        *_BSD,
+        "All advertising materials mentioning features or use of this software must display the following"
+        " acknowledgement:"]),
     ("LGPL-2.1-or-later", [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or"
@@ -98,6 +110,58 @@ RULES: list[tuple[str, list[str]]] = [
         " rights to this software to the public domain worldwide."]),
     ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
 ]
+#: Names that licences go by in statements such as "This project is licensed under the MIT License."
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License, version 2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
+    "Unlicense": ["Unlicense"],
+}
+#: First lines of the licences' full texts.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+}
+#: Short statements, identifier lines in source files, and titles.
+STATEMENTS: list[tuple[str, list[str]]] = [
+    *((licence, [f"Licensed under the {name}."]) for licence, names in NAMES.items() for name in names),
+    *((licence + end, [f"SPDX-License-Identifier: {licence}{end}"]) for licence in NAMES
+      for end in (["", "-only", "-or-later"] if "GPL" in licence else [""])),
+    *((licence, [title]) for licence, title in TITLES.items()),
+]
+#: Places where notices name somebody, and the wording that stands for all names.  A name may hold a full stop.
+_FILLED_IN = {
+    r"(?is)\bneither\W+the\W+names?\W+of\s.{1,300}?\snor\W+the\W+names?\W+of\W+(?:\w+\W+)?contributors\W+may\W+be\W+used"
+    r"\W+to\W+endorse\W+or\W+promote\W+products\W+derived\W+from\W+this\W+software\W+without\W+specific\W+prior\W+written"
+    r"\W+permission\b":
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission",
+    r"(?is)\bthis\s+software\s+is\s+provided\s+by\s.{1,300}?\s\W{0,3}as\s+is\b":
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS",
+    r"(?i)\bSPDX-License-Identifier:": "SPDX-License-Identifier",
+}
+#: What comes before and after the licence's name in a normalised statement.
+_STATED = (
+    r"^(?:(?:[^ ]+ ){1,6}(?:is|are) )?(?:licensed|released|distributed|published|available|made available) under"
+    r" (?:the )?(?:terms of (?:the )?)?(.*?)(?: see (?:the )?licen[sc]e.*)?$")
 #: After a full stop, colon or semicolon that white space follows.
 _SENTENCE = r"(?<=[.:;!?])\s+(?=\S)"
 _BREAK = r"\n[ \t\r]*\n"
@@ -107,6 +171,17 @@ def _normal(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _plain(sentence: Column) -> Column:
+    """A normalised statement without the name of the work; other sentences stay as they are."""
+    return F.when(sentence.contains(" under "), F.regexp_replace(sentence, _STATED, "under $1")).otherwise(sentence)
+
+
+def _unnamed(text: Column) -> Column:
+    for pattern, usual in _FILLED_IN.items():
+        text = F.regexp_replace(text, pattern, usual)
+    return text
+
+
 def _sentences(text: Column, between: str) -> Column:
     return F.flatten(F.transform(F.split(text, between), lambda block: F.split(block, _SENTENCE)))
 
@@ -119,28 +194,37 @@ def _from_lines(sentence: Column, most: int) -> Column:
 
 
 def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-              rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
+              rules: list[tuple[str, list[str]]] = [*RULES, *STATEMENTS]) -> DataFrame:
     """``licences`` of every document in order of name, and its known ``sentences`` as identifiers."""
     spark = docs.sparkSession
     rows = spark.createDataFrame([(i, name, " ".join(lines)) for i, (name, lines) in enumerate(rules)],
                                  "rule int, name string, text string")
     split = {r["rule"]: r["parts"] for r in rows.select(
-        "rule", F.transform(_sentences(F.col("text"), _BREAK), _normal).alias("parts")).collect()}
+        "rule", F.transform(_sentences(_unnamed(F.col("text")), _BREAK), lambda part: _plain(_normal(part))).alias("parts")).collect()}
     known = list(dict.fromkeys(part for parts in split.values() for part in parts))
     wanted = [(rules[i][0], "".join(f" {known.index(part) + 1} " for part in parts)) for i, parts in split.items()]
     shortest = min(map(len, known))
     most = max(len(part.split()) for part in known)
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = _unnamed(F.coalesce(F.col(f"`{text}`"), F.lit("")))
+    # Short lists by checksum, so that the time for a sentence does not grow with the number of rules.
+    lists: list[list[int]] = [[] for _ in range(2 * len(known) + 1)]
+    for at, part in enumerate(known):
+        lists[zlib.crc32(part.encode()) % len(lists)].append(at)
+    numbers = F.from_json(F.lit(json.dumps([[at + 1 for at in some] for some in lists])), "array<array<int>>")
+    parts = F.from_json(F.lit(json.dumps([[known[at] for at in some] for some in lists])), "array<array<string>>")
+
+    def identifier(sentence: Column) -> Column:
+        short = (F.crc32(sentence) % len(lists)).cast("int")
+        return F.get(F.get(numbers, short), (F.array_position(F.get(parts, short), sentence) - 1).cast("int"))
 
     def identifiers(sentences: Column) -> Column:
         # Normalising never lengthens a sentence, so the shorter ones need no further look.
         return F.filter(F.transform(
             F.filter(sentences, lambda s: F.length(s) >= shortest),
-            lambda s: F.array_max(F.transform(
-                _from_lines(s, most), lambda part: F.array_position(F.array(*map(F.lit, known)), part)))), lambda i: i > 0)
+            lambda s: F.array_max(F.transform(F.transform(_from_lines(s, most), _plain), identifier))), lambda i: i > 0)
 
     found = docs.select(
-        F.col(doc_id).alias("doc_id"), identifiers(_sentences(whole, _BREAK)).alias("_running"),
+        F.col(f"`{doc_id}`").alias("doc_id"), identifiers(_sentences(whole, _BREAK)).alias("_running"),
         identifiers(_sentences(whole, "\n")).alias("_by_line"))
     sequence = F.concat(F.lit(" "), F.array_join("_running", "  "), F.lit(" | "), F.array_join("_by_line", "  "),
                         F.lit(" "))

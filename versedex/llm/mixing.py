@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versedex.llm.tables import keep
+from versedex.llm.tables import carried, keep
 
 MIXTURE = "mixture"
 #: Labelled documents that the classifier is fitted to, at most about so many.
@@ -134,15 +134,14 @@ def classify(docs: DataFrame, model: Domains, text: str = "text") -> DataFrame:
         gain = _constant(gains, "array<double>")
         return F.aggregate("_present", F.lit(base), lambda sum_, at: sum_ + F.get(gain, at))
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c != MIXTURE]
-    scored = (docs.select(*others, _words(text).alias("_words"))
-              .select(*others, F.size("_words").cast("long").alias("_n_words"),
+    scored = (docs.select(carried(docs, MIXTURE), _words(text).alias("_words"))
+              .select("row", F.size("_words").cast("long").alias("_n_words"),
                       _present(model, _forms(F.col("_words"))).alias("_present"))
               .withColumn("_scores", F.array(*map(score, model.base, model.gains)))
               .withColumn("_top", F.array_max("_scores"))
               .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.col("_top"))))
               .withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)))
-    return scored.select(*others, F.struct(
+    return scored.select("row.*", F.struct(
         F.col("_n_words").alias("n_words"),
         F.transform("_odds", lambda odds: odds / F.col("_sum")).alias("domains")).alias(MIXTURE))
 
@@ -193,4 +192,4 @@ def draw(mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     rate = F.col(f"{MIXTURE}.rate")
     chance = F.pmod(F.xxhash64(F.col(doc_id), F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("int")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy", MIXTURE)
+    return mixed.select(carried(mixed, MIXTURE), F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")

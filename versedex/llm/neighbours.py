@@ -4,6 +4,7 @@ The vectors are dealt into shards.  Each shard gets a directed graph: a greedy
 search from a fixed entry proposes neighbours for every vector, and pruning
 drops a neighbour when a closer one already leads there.  The pruning is
 relaxed, so that some long edges stay and searches cross the shard in few steps.
+Nodes that pruning cut off from the entry get a link from their nearest neighbour.
 A query walks every shard's graph with a beam, and the best of all shards are
 ranked by the exact inner product in double precision.
 
@@ -13,7 +14,7 @@ extra coordinate makes all vectors equally long, which gives distances the
 order of inner products.
 
 Defined results: vectors that are null, zero, of another length than most or not
-finite take no part; ties go to the smaller id; with fewer than ``k``
+finite take no part, nor do queries of another length; ties go to the smaller id; with fewer than ``k``
 candidates all are returned; an empty table gives an empty result.
 """
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from versedex.llm.tables import keep
 
-#: Vectors of a shard, edges of a vector, nodes in a beam, and the pruning's relaxation.
+#: Vectors of a shard, edges of a vector, nodes in a beam (more when many neighbours are wanted), and the
+#: pruning's relaxation.
 SHARD, DEGREE, BEAM, RELAX = 8192, 32, 96, 1.2
 #: Queries searched at once, and those that share one build of a shard's graph.
 _TOGETHER, _BLOCK = 512, 50_000
@@ -53,6 +55,25 @@ class Graph:
                 self._connect(block, np.tile(block.astype(np.int32), (len(block), 1)))
             done += len(block)
             size = min(_TOGETHER, done)
+        self._reach()
+
+    def _reach(self) -> None:
+        """Link every node that no path from the entry meets behind the nearest node that one does."""
+        reached = np.zeros(len(self.points), bool)
+        front = np.array([self.entry])
+        while len(front):
+            reached[front] = True
+            near = np.unique(self.edges[front])
+            front = near[(near >= 0) & ~reached[near]]
+        lost = np.flatnonzero(~reached)
+        links = np.full((len(self.points), 1), -1, np.int32)
+        ends: dict[int, int] = {}  # each chain's last node, by its first
+        for part in range(0, len(lost), _TOGETHER):
+            some = lost[part:part + _TOGETHER]
+            for node, first in zip(some, self.search(self.points[some], BEAM)[:, 0], strict=True):
+                links[ends.get(first, first), 0] = node
+                ends[first] = node
+        self.edges = np.hstack([self.edges, links])
 
     def _central(self, block: np.ndarray) -> int:
         """The node of a block nearest to the middle of all points."""
@@ -140,10 +161,11 @@ def _search(vectors: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
         points = np.stack(vectors["vector"].to_numpy())
         ids = [list(x) for x in vectors["ids"]]
         graph = Graph(points)
+        beam = max(BEAM, 2 * k)
         for part in range(0, len(asked), _TOGETHER):
             rows = asked.iloc[part:part + _TOGETHER]
             wanted = np.stack(rows["vector"].to_numpy())
-            nodes = graph.search(np.pad(wanted, ((0, 0), (0, 1))).astype(np.float32), BEAM)
+            nodes = graph.search(np.pad(wanted, ((0, 0), (0, 1))).astype(np.float32), beam)
             scores = np.einsum("ijk,ik->ij", points[nodes], wanted)
             scores[nodes < 0] = -np.inf
             for own, near, score in zip(rows["vec_id"], nodes, scores, strict=True):
@@ -157,14 +179,12 @@ def _search(vectors: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """Ids and vectors that can be compared."""
-    numbers = F.col(embedding).cast("array<double>")
-    fine = vectors.select(F.col(vec_id).alias("vec_id"), numbers.alias("vector")).filter(
+    """Ids and vectors without missing, infinite or only zero components."""
+    numbers = F.col(f"`{embedding}`").cast("array<double>")
+    return vectors.select(F.col(f"`{vec_id}`").alias("vec_id"), numbers.alias("vector")).filter(
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
         & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    usual = fine.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return fine.filter(F.size("vector") == (usual["length"] if usual else 0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec_id",
@@ -173,12 +193,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
 
     ``queries`` are rows like ``vectors``.  They are sent to all shards in blocks."""
     usable = _usable(vectors, vec_id, embedding)
+    usual = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    comparable = F.size("vector") == (usual["length"] if usual else 0)
+    usable = usable.filter(comparable)
     # The k + 1 smallest ids of every distinct vector: one may be the query itself.
     salted = usable.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(64)).alias("salt")).agg(
         F.slice(F.sort_array(F.collect_list("vec_id")), 1, k + 1).alias("ids"))
     distinct = keep(salted.groupBy("vector").agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")), "vectors")
-    asked = keep(_usable(queries, vec_id, embedding), "queries")
+    asked = keep(_usable(queries, vec_id, embedding).filter(comparable), "queries")
     shards, blocks = (max(1, -(-n // size)) for n, size in ((distinct.count(), shard), (asked.count(), _BLOCK)))
 
     def spread(rows: DataFrame, own: str, by: str, count: int, other: str, others: int) -> DataFrame:
@@ -192,6 +215,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     def search(points: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         return _search(points, wanted, k)
 
+    # A fixed number of partitions keeps small but costly shards from being merged into one task.
+    points, wanted = (rows.repartition(2 * shards * blocks, "shard", "block") for rows in (points, wanted))
     found = points.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -3,7 +3,7 @@
 ``measure`` counts words, symbols and repetition in every text.  ``judge``
 then looks at hosts: it counts how many documents of each host break the
 rules, shrinks that rate towards the usual rate with a beta prior fitted to
-all hosts, and rejects every document of a host whose shrunk rate is too high.
+all hosts, and rejects every document of a host that fails far more than usual.
 A host with few documents is therefore not condemned by one bad page.
 
 Defined results: a null text has no words and breaks the rules; documents
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versedex.llm.tables import keep
+from versedex.llm.tables import carried, keep
 
 REPORT = "quality_report"
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -34,9 +34,8 @@ def measure(docs: DataFrame, text: str = "text", min_words: int = 50,
     position in its low bits, so that one sort brings equal windows together."""
     whole = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(whole, F.lit(" \t\n\x0b\x0c\r"))
-    carried = [F.col(f"`{c}`") for c in docs.columns if c != REPORT]
     steps = docs.select(
-        *carried,
+        carried(docs, REPORT),
         F.array_remove(F.split(trimmed, _SPACE + "+"), "").alias("_words"),
         F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("_lines"),
         F.regexp_count(whole, F.lit(_SYMBOLS)).cast("long").alias("_symbols"),
@@ -64,7 +63,7 @@ def measure(docs: DataFrame, text: str = "text", min_words: int = 50,
         F.col("_n_words").alias("n_words"), F.col("_word_chars").alias("word_chars"),
         F.col("_symbols").alias("n_symbols"), F.col("_n_dup_lines").alias("n_dup_lines"),
         F.col("_n_repeat_words").alias("n_repeat_words"), failed.alias("base_failed"))
-    return steps.select(*carried, report.alias(REPORT))
+    return steps.select("row.*", report.alias(REPORT))
 
 
 def _equal_to(ordered: Column, step: int, codes: Column, room: Column) -> Column:
@@ -80,11 +79,11 @@ def _equal_to(ordered: Column, step: int, codes: Column, room: Column) -> Column
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Documents, failures and shrunk failure rate of every host.
+    """Documents, failures, shrunk failure rate and the usual rate of every host.
 
     The prior's mean is the failure rate of all documents.  Its weight, in
     documents, follows from how much the hosts' own rates differ."""
-    hosts = (measured.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
+    hosts = (measured.filter(F.col(f"`{host}`").isNotNull()).groupBy(F.col(f"`{host}`").alias("host"))
              .agg(F.count("*").alias("n_docs"),
                   F.count_if(F.col(f"{REPORT}.base_failed")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
@@ -92,17 +91,22 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
                       F.var_pop(rate).alias("spread")).first()
     mean, spread = total["mean"] or 0.0, total["spread"] or 0.0
     weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread else 1.0
-    return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    return hosts.withColumns({
+        "rate": (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight), "usual": F.lit(mean)})
 
 
-def judge(measured: DataFrame, host: str = "source", max_host_rate: float = 0.8) -> DataFrame:
+def judge(measured: DataFrame, host: str = "source", max_odds: float = 8.0) -> DataFrame:
     """Add ``kept`` to the report: the document passes the rules and its host is trusted.
 
-    A host is rejected when its shrunk failure rate exceeds ``max_host_rate``."""
+    A host is rejected when the odds that its documents fail, by its shrunk rate,
+    are more than ``max_odds`` times the usual odds.  Where one document in ten
+    fails, that is a host where about half do."""
     measured = keep(measured, "quality")
     # As a table of known size it can be sent to the documents, which then stay where they are.
-    rejected = keep(host_rates(measured, host).filter(F.col("rate") > max_host_rate).select(
-        F.col("host").alias("_rejected_host")), "hosts")
-    kept = ~F.col(f"{REPORT}.base_failed") & F.col("_rejected_host").isNull()
-    return (measured.join(rejected, F.col(f"`{host}`") == F.col("_rejected_host"), "left")
-            .withColumn(REPORT, F.col(REPORT).withField("kept", kept)).drop("_rejected_host"))
+    rejected = keep(host_rates(measured, host).filter(
+        F.col("rate") * (1 - F.col("usual")) > max_odds * F.col("usual") * (1 - F.col("rate"))).select(
+        F.col("host").alias("rejected")), "hosts")
+    kept = ~F.col("report.base_failed") & F.col("rejected").isNull()
+    return (measured.select(carried(measured, REPORT), F.col(REPORT).alias("report"))
+            .join(rejected, F.col(f"row.`{host}`") == F.col("rejected"), "left")
+            .select("row.*", F.col("report").withField("kept", kept).alias(REPORT)))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versedex.llm.tables import carried
+
 #: Kinds of secrets in the order in which spans at one place are listed: pattern,
 #: the group that holds the secret, and the secret's least length.
 RULES = {
@@ -85,10 +87,10 @@ def attach(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
 
     Only contents with secrets are looked up, once each."""
     known = (ledger.filter((F.col("rules") == VERSION) & (F.size("spans") > 0))
-             .dropDuplicates(["digest"]).select(F.col("digest").alias("_known"), F.col("spans").alias("_spans")))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "secret_spans"]
-    return docs.withColumn("_digest", digest(text)).join(known, F.col("_digest") == F.col("_known"), "left").select(
-        *others, F.coalesce("_spans", F.array().cast(_SPANS)).alias("secret_spans"))
+             .dropDuplicates(["digest"]).select(F.col("digest").alias("known"), "spans"))
+    rows = docs.select(carried(docs, "secret_spans"), digest(text).alias("digest"))
+    return rows.join(known, F.col("digest") == F.col("known"), "left").select(
+        "row.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("secret_spans"))
 
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from versedex.session import job_dir
 
 
+def carried(rows: DataFrame, replaced: str = "") -> Column:
+    """All columns but ``replaced`` as one struct ``row``, so that none can clash with a helper column."""
+    return F.struct(*(F.col(f"`{name}`") for name in rows.columns if name != replaced)).alias("row")
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
 

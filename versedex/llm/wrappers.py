@@ -7,10 +7,13 @@ group, markup that only some pages have becomes an optional group, and text
 that differs becomes a slot.  Templates of parts of a host are aligned in the
 same way, so no task needs all pages of one.
 
-``extract`` then reads each page through its host's template.  Menus, headers,
-footers, sidebars, notices, adverts, forms and comments are left out.  Of the
-rest, the article element counts where the page has one; otherwise everything
-but text that is the same on all pages of the host.
+``extract`` then reads each page through its host's template.  Blocks that the
+template holds as fixed text belong to the site, its slots to the pages.  Tags and
+names label what the slots hold: menus, headers, footers, sidebars, notices,
+adverts, forms and comments are left out, and where a page has an article element
+only that counts.  An article's own header stays, as it holds the headline.  A
+template with more fixed text than slots comes from pages that are copies of
+each other; its fixed text is theirs and stays.
 
 Defined results: a null or empty page has an empty text; pages without a host
 share a template; repeated rows are extracted each; an empty table gives an
@@ -33,12 +36,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versedex.llm.tables import keep
+from versedex.llm.tables import carried, keep
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    # Quotes hold a value only behind an equals sign; elsewhere they are ordinary characters.
+    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+)>", re.S | re.I)
+_NAMES = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span"
               " strike strong sub sup time tt u var wbr".split())
@@ -55,6 +59,8 @@ _TITLED = set("h1 h2 h3 h4 h5 h6".split()) | _INLINE
 #: Elements that may hold something else inside an article.
 _HOLDERS = set("div section ul ol table".split())
 _MAIN = set("article main".split())
+#: Names of article elements that lead to other articles.
+_TEASERS = {"teaser", "teasers"}
 #: Pages on which a text must be the same to count as part of the template.
 _CONSTANT = 5
 _DEPTH = 40
@@ -62,8 +68,9 @@ _DEPTH = 40
 Node = list
 
 
-def _label(tag: str, attributes: str, inside: bool) -> str:
-    """``inside`` an article, parts of a name count only for elements that may hold something else."""
+def _label(tag: str, attributes: str, around: list[str]) -> str:
+    """Inside an article, parts of a name count only for elements that may hold something else."""
+    inside = any(label[-1] == "*" for label in around)
     words = set()
     for kind, a, b, c in _NAMES.findall(attributes) if attributes else ():
         slug = kind.lower() == "id"
@@ -72,7 +79,13 @@ def _label(tag: str, attributes: str, inside: bool) -> str:
         whole = inside and (tag not in _HOLDERS or slug and tag == "section")
         for name in (a or b or c).lower().split():
             words.update((name,) if whole else (name, *re.split(r"[-_]+", name)))
-    if tag in _ASIDE_TAGS or tag not in ("html", "body", *_MAIN) and words & _ASIDE_WORDS:
+    if tag in _MAIN:
+        aside = inside and words & (_ASIDE_WORDS | _TEASERS)
+    elif tag == "header" and "article*" in around:
+        aside = words & (_ASIDE_WORDS - {"header"})
+    else:
+        aside = tag in _ASIDE_TAGS or tag not in ("html", "body") and words & _ASIDE_WORDS
+    if aside:
         return f"{tag}!"
     return f"{tag}*" if tag in _MAIN or "main" in words else tag
 
@@ -107,7 +120,7 @@ def read(page: str) -> Iterator[tuple[tuple[str, ...], int, str, tuple[int, ...]
                 if all(t in _INLINE for t in tags[last + 1:]):
                     del tags[last:], around[last:], places[last:]
             tags.append(tag)
-            around.append(_label(tag, token[4], any(label[-1] == "*" for label in around)))
+            around.append(_label(tag, token[4], around))
             places.append(token.start())
     if at < len(page):
         yield tuple(around), block, page[at:], tuple(places)
@@ -216,44 +229,47 @@ def _host(url: str) -> Column:
 
 @lru_cache(maxsize=256)
 def _constants(wrapper: str, pages: int) -> frozenset[tuple[tuple[str, ...], str]]:
-    """Texts of a template that are the same on all of its pages, with their paths."""
+    """Texts of a template that are the same on all of its pages, with their paths; none if they outnumber the slots."""
     found = set()
-    waiting = [((), json.loads(wrapper))] if pages >= _CONSTANT else []
+    slots = 0
+    waiting = [((), True, json.loads(wrapper))] if pages >= _CONSTANT else []
     while waiting:
-        path, nodes = waiting.pop()
+        path, always, nodes = waiting.pop()
         for label, times, text, children in nodes:
-            if times != "1":  # not on every page
-                continue
-            if text and label == "#":
+            on_all = always and times == "1"
+            if label == "#" and on_all and text:
                 found.add((path, text))
-            waiting.append(((*path, label) if label else path, children))
-    return frozenset(found)
+            elif label == "#":
+                slots += 1
+            if label[-1:] != "!":
+                waiting.append(((*path, label) if label else path, on_all, children))
+    return frozenset(found if len(found) <= slots else ())
 
 
 def main_text(page: str | None, wrapper: str, pages: int) -> str:
     """The blocks of a page's article, with an empty line between them."""
     texts = [t for t in read(page or "") if not any(label[-1] == "!" for label in t[0])]
-    inner = [t for t in texts if any(label[-1] == "*" for label in t[0])]
-    if not inner:
-        fixed = _constants(wrapper, pages)
-        inner = [t for t in texts if (t[0][:_DEPTH], xxhash.xxh64_hexdigest(" ".join(t[2].split()))) not in fixed]
-        if not any(t[2].strip() for t in inner):  # all pages are copies of one text
-            inner = texts
+    inner = [t for t in texts if any(label[-1] == "*" for label in t[0])] or texts
+    fixed = _constants(wrapper, pages)
     blocks: dict[int, list[str]] = {}
-    for _, block, text, _ in inner:
+    own = set()  # blocks with text that is not the template's
+    for path, block, text, _ in inner:
         blocks.setdefault(block, []).append(text)
+        if text.strip() and (path[:_DEPTH], xxhash.xxh64_hexdigest(" ".join(text.split()))) not in fixed:
+            own.add(block)
+    blocks = {block: parts for block, parts in blocks.items() if block in own or not own}
     joined = (" ".join(markup.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n\n".join(filter(None, joined))
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Add the column ``text`` with each page's main text."""
-    templates = keep(infer(pages, url, html), "templates").withColumnRenamed("host", "_host")
+    templates = keep(infer(pages, url, html), "templates")
 
     @F.pandas_udf("string")
     def text_of(page: pd.Series, wrapper: pd.Series, count: pd.Series) -> pd.Series:
         return pd.Series([main_text(*row) for row in zip(page, wrapper, count, strict=True)], dtype=object)
 
-    others = [F.col(f"`{c}`") for c in pages.columns if c != "text"]
-    return pages.join(templates, _host(url) == F.col("_host"), "left").select(
-        *others, text_of(F.col(html), F.col("template"), F.col("pages")).alias("text"))
+    rows = pages.select(carried(pages, "text"), F.col(f"`{html}`").alias("html"), _host(url).alias("of_host"))
+    return rows.join(templates, F.col("of_host") == F.col("host"), "left").select(
+        "row.*", text_of("html", "template", "pages").alias("text"))
