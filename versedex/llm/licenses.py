@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,6 +194,17 @@ def _from_lines(sentence: Column, most: int) -> Column:
     return F.transform(last, lambda _, at: F.array_join(F.slice(last, at + 1, most), " "))
 
 
+def _hints(known: list[str]) -> str:
+    """A pattern of few, mostly long words, at least one of which is in every known sentence."""
+    found: list[str] = []
+    left = [set(sentence.split()) for sentence in known]
+    while left:
+        counts = Counter(word for words in left for word in words)
+        found.append(max(counts, key=lambda word: (min(len(word), 7), counts[word], word)))
+        left = [words for words in left if found[-1] not in words]
+    return "|".join(found)
+
+
 def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               rules: list[tuple[str, list[str]]] = [*RULES, *STATEMENTS]) -> DataFrame:
     """``licences`` of every document in order of name, and its known ``sentences`` as identifiers."""
@@ -203,9 +215,8 @@ def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "rule", F.transform(_sentences(_unnamed(F.col("text")), _BREAK), lambda part: _plain(_normal(part))).alias("parts")).collect()}
     known = list(dict.fromkeys(part for parts in split.values() for part in parts))
     wanted = [(rules[i][0], "".join(f" {known.index(part) + 1} " for part in parts)) for i, parts in split.items()]
-    shortest = min(map(len, known))
+    hints = _hints(known)
     most = max(len(part.split()) for part in known)
-    whole = _unnamed(F.coalesce(F.col(f"`{text}`"), F.lit("")))
     # Short lists by checksum, so that the time for a sentence does not grow with the number of rules.
     lists: list[list[int]] = [[] for _ in range(2 * len(known) + 1)]
     for at, part in enumerate(known):
@@ -218,14 +229,16 @@ def recognise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return F.get(F.get(numbers, short), (F.array_position(F.get(parts, short), sentence) - 1).cast("int"))
 
     def identifiers(sentences: Column) -> Column:
-        # Normalising never lengthens a sentence, so the shorter ones need no further look.
+        # Only sentences with a word of a known one need a closer look.
         return F.filter(F.transform(
-            F.filter(sentences, lambda s: F.length(s) >= shortest),
+            F.filter(sentences, lambda s: F.lower(s).rlike(hints)),
             lambda s: F.array_max(F.transform(F.transform(_from_lines(s, most), _plain), identifier))), lambda i: i > 0)
 
-    found = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"), identifiers(_sentences(whole, _BREAK)).alias("_running"),
-        identifiers(_sentences(whole, "\n")).alias("_by_line"))
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
+                        _unnamed(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text"))
+    found = texts.select(
+        "doc_id", identifiers(_sentences(F.col("text"), _BREAK)).alias("_running"),
+        identifiers(_sentences(F.col("text"), "\n")).alias("_by_line"))
     sequence = F.concat(F.lit(" "), F.array_join("_running", "  "), F.lit(" | "), F.array_join("_by_line", "  "),
                         F.lit(" "))
     names = F.array_compact(F.array(*(F.when(sequence.contains(run), F.lit(name)) for name, run in wanted)))
