@@ -40,6 +40,7 @@ JOBS = {
     "suggest_spellings": answers.suggest_spellings,
     "grading_worklist": answers.grading_worklist,
     "search_matching_lines": answers.search_matching_lines,
+    "next_query_suggestions": answers.next_query_suggestions,
 }
 
 

@@ -88,6 +88,14 @@ def client_daily_usage(clean: DataFrame) -> DataFrame:
     )
 
 
+def _in_sessions(half_hours: DataFrame) -> DataFrame:
+    """Number the sessions of each client, from the first and last search of every half hour."""
+    by_time = Window.partitionBy("client_id").orderBy("_start")
+    gap = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(by_time))
+    opened = half_hours.withColumn("_open", F.coalesce((gap > SESSION_GAP_US).cast("int"), F.lit(1)))
+    return opened.withColumn("_session", F.sum("_open").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def client_search_sessions(clean: DataFrame) -> DataFrame:
     """Sessions of each client: a gap of more than thirty minutes splits them.
 
@@ -98,16 +106,40 @@ def client_search_sessions(clean: DataFrame) -> DataFrame:
         F.min("asked_at").alias("_start"), F.max("asked_at").alias("_end"),
         F.count(F.lit(1)).alias("_queries"), F.sum(F.col("blank").cast("long")).alias("_blank"),
     )
-    by_time = Window.partitionBy("client_id").orderBy("_start")
-    gap = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(by_time))
-    opened = half_hours.withColumn("_open", F.coalesce((gap > SESSION_GAP_US).cast("int"), F.lit(1)))
-    numbered = opened.withColumn("_session", F.sum("_open").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("client_id", "_session").agg(
+    return _in_sessions(half_hours).groupBy("client_id", "_session").agg(
         F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
         F.sum("_queries").alias("queries"), F.sum("_blank").alias("blank"),
     ).drop("_session")
 
 
+def next_query_suggestions(log: DataFrame, vocabulary: DataFrame, limit: int = 5) -> DataFrame:
+    """For each query, those that most clients turned to right after it in a session.
+
+    Steps within a half hour and steps from one half hour to the next are found
+    apart, so that no window holds all searches of a client.  Only queries with a
+    word of ``vocabulary`` (``token``) are suggested, as others find nothing."""
+    asked = distinct_log(log, ("log_id", "client_id", "asked_at", "user_input")).select(
+        "log_id", "client_id", "asked_at", query_key(extract_keywords("user_input")).alias("query_key"),
+        F.expr(f"unix_micros(asked_at) div {SESSION_GAP_US}").alias("_slot"))
+    search = F.when(F.col("query_key") != "", F.struct("asked_at", "log_id", "query_key"))
+    half_hours = _in_sessions(asked.groupBy("client_id", "_slot").agg(
+        F.min("asked_at").alias("_start"), F.max("asked_at").alias("_end"),
+        F.min(search).alias("_first"), F.max(search).alias("_last"))).where("_first is not null")
+    session = Window.partitionBy("client_id", "_session").orderBy("_start")
+    between = half_hours.select("client_id", F.lag("_last.query_key").over(session).alias("query_key"),
+                                F.col("_first.query_key").alias("next_query"))
+    half_hour = Window.partitionBy("client_id", "_slot").orderBy("asked_at", "log_id")
+    within = asked.where("query_key <> ''").select("client_id", F.lag("query_key").over(half_hour).alias("query_key"),
+                                                   F.col("query_key").alias("next_query"))
+    counts = between.unionByName(within).where("query_key <> next_query").distinct().groupBy("query_key", "next_query").agg(
+        F.count(F.lit(1)).alias("clients"))
+    answered = counts.select("next_query").distinct().withColumn("token", F.explode(F.split("next_query", " "))).join(
+        vocabulary.select("token"), "token", "left_semi").select("next_query").distinct()
+    steps = counts.join(answered, "next_query", "left_semi")
+    return top_k_per_group(steps, ["query_key"], [F.desc("clients"), F.col("next_query")], limit).select(
+        "query_key", "rank", "next_query", "clients")
+
+
 def trending_keywords_weekly(clean: DataFrame, limit: int = 10) -> DataFrame:
     """Per week, the keywords whose use grew most over the previous week."""
     weekly = (

@@ -48,7 +48,7 @@ EXACT = (
     "zero_result_queries", "validate_lyric_files", "strip_contractions", "client_search_sessions",
     "keyword_coverage_daily", "trending_keywords_weekly",
     "search_query_log_latency", "query_completions", "suggest_spellings", "grading_worklist",
-    "search_matching_lines",
+    "search_matching_lines", "next_query_suggestions",
 )
 
 
