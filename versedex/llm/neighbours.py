@@ -215,8 +215,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     def search(points: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         return _search(points, wanted, k)
 
-    # A fixed number of partitions keeps small but costly shards from being merged into one task.
-    points, wanted = (rows.repartition(2 * shards * blocks, "shard", "block") for rows in (points, wanted))
+    # A fixed and generous number of partitions keeps small but costly shards from meeting in one task.
+    points, wanted = (rows.repartition(8 * shards * blocks, "shard", "block") for rows in (points, wanted))
     found = points.groupBy("shard", "block").cogroup(wanted.groupBy("shard", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
