@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from versedex.llm import licenses, mixing, packing, quality, secrets, simhash, token_counts, token_files
+from versedex.llm import licenses, mixing, packing, quality, queries, secrets, simhash, token_counts, token_files
 from versedex.llm.encoding import TextEncoder
 from versedex.session import job_dir
 
@@ -106,6 +106,14 @@ def test_secrets_are_scanned_once_and_masked(docs):
     ledger.unpersist()
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Made-up credentials, in another order than the kinds are listed in.
+    text = f"{'0af9' * 10} AKIA{'A1' * 10} {'12ab' * 8} token = abcdef12"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secret_findings(spark, str(tmp_path)).collect()}
+    assert rows == {1: (1, 1, 2), 2: (0, 0, 0)}
+
+
 def test_licence_after_a_line_without_full_stop(docs):
     found = {r.doc_id: r.licences for r in licenses.recognise(docs).collect()}
     assert found.pop(12) == ["MIT"] and not any(found.values())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versedex.llm import (
@@ -73,8 +73,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     ledger = keep(secrets.scan_unseen(docs), "secrets")
     found = F.col("secret_spans")
     base = F.filter(found, lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(("assign", "access", "hex"))]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(("assign", "access", "hex"))]
     return secrets.attach(docs, ledger).select(
         "doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(found).alias("spans"))
 
