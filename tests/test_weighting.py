@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from versedex.operators.weighting import tf_idf
+from versedex.operators.weighting import term_frequency, tf_idf, weigh
 
 DOCS = [
     (["one", "flesh", "one", "bone", "one", "true", "religion"], 10),
@@ -87,3 +87,17 @@ def test_results_survive_repartitioning(spark):
     assert a == b
     tf_total = tf_idf(df, key_col="k").agg(F.sum("tf")).first()[0]
     assert tf_total == sum(len(DOCS[i % 3][0]) for i in range(30))
+
+
+def test_documents_move_once_and_rare_tokens_are_weighed(spark):
+    """Words are counted where a document lies; widespread and rare tokens get the same weights."""
+    n = 2500
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.array(
+        F.lit("all"), F.lit("all"), F.concat(F.lit("only"), F.col("id").cast("string"))).alias("words"))
+    exchanges = [line for line in term_frequency(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "Exchange" in line]
+    assert len(exchanges) == 1 and "token" not in exchanges[0]
+    rows = weigh(docs).groupBy(F.substring("token", 1, 4).alias("t"), "tf", "df", "idf", "tf_idf").count().collect()
+    rare = math.log((n + 1) / 2)
+    assert sorted((r.t, r.tf, r.df, round(r.idf, 9), round(r.tf_idf, 9), r["count"]) for r in rows) == [
+        ("all", 2, n, 0.0, 0.0, n), ("only", 1, 1, round(rare, 9), round(rare, 9), n)]
