@@ -38,6 +38,18 @@ def test_blocks_answer_like_full_scoring(monkeypatch, index, asks, growth, full,
     assert by_blocks.count() > 300
 
 
+@pytest.mark.parametrize("tie_col, decimals", [("doc_id", None), ("doc_id", 1), ("doc_name", None)])
+def test_shares_of_the_documents_answer_like_full_scoring(monkeypatch, index, asks, tie_col, decimals):
+    """The index is dealt over many tasks, and what the heaviest documents score rules out others."""
+    monkeypatch.setattr(search, "SHARE", 1000)
+    monkeypatch.setattr(search, "GROUP", 20)
+    monkeypatch.delattr(search, "_score_all")  # the matches themselves are never moved
+    by_shares = search.search_batch(index, asks, tie_col=tie_col, decimals=decimals).collect()
+    monkeypatch.undo()
+    scored = search.search_batch(index, asks, tie_col=tie_col, decimals=decimals, by_blocks=False)
+    assert sorted(map(tuple, by_shares)) == sorted(map(tuple, scored.collect()))
+
+
 def test_blocks_hold_every_posting_once(index):
     blocks = search.posting_blocks(index.select("token", "doc_id", "tf_idf"))
     places = blocks.groupBy("token").agg(F.count("*").alias("n"), F.max("place").alias("last"), F.countDistinct("place").alias("places"))
