@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from versedex.functions.keywords import extract_keywords
 from versedex.operators.search import query_keywords, search_batch, search_documents
 from versedex.operators.weighting import tf_idf
+from versedex.plans import search
 
 DOCS = [
     (0, ["one", "flesh", "one", "bone", "one", "true", "religion"]),
@@ -59,3 +60,17 @@ def test_batch_equals_single(spark, index):
         single = [(r["rank"], r["doc_id"], round(r["doc_rank"], 9)) for r in
                   search_documents(index, query_keywords(spark, q), k).collect()] if k > 0 else []
         assert sorted(got.get(i, [])) == sorted(single), q
+
+
+def test_queries_within_a_collection_are_not_scored_in_full(spark, monkeypatch):
+    """One search answers queries with and without a collection, from the posting lists."""
+    monkeypatch.delattr("versedex.operators.search._score_all")
+    docs = spark.createDataFrame([(i, f"d{i}", f"/d{i}") for i in range(4)], "doc_id long, doc_name string, doc_path string")
+    postings = spark.createDataFrame(
+        [(0, "sea", 1.0, 7), (1, "sea", 2.0, 7), (1, "sky", 0.5, 7), (2, "sea", 3.0, 8), (3, "sky", 9.0, 8)],
+        "doc_id long, token string, tf_idf double, collection_id long")
+    asks = spark.createDataFrame(
+        [(1, None, ["sea", "sky"], 2), (2, 7, ["sea", "sky"], 5), (3, 8, ["sea"], 1), (4, 9, ["sea"], 5), (5, None, ["7\x01sea"], 5)],
+        "log_id long, scope long, keywords array<string>, k int")
+    got = search.search_batch_scoped(postings, asks, docs).select("log_id", "rank", "doc_id", "doc_rank").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 3, 9.0), (1, 2, 2, 3.0), (2, 1, 1, 2.5), (2, 2, 0, 1.0), (3, 1, 2, 3.0)]
