@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -63,3 +64,15 @@ def test_correspondence_equals_plain_version(spark, monkeypatch, frequent):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert alignment.token_correspondence(spark.createDataFrame([], SCHEMA), FIRST, SECOND).count() == 0
+
+
+def test_texts_and_links_are_worked_on_in_small_blocks():
+    """What a task holds at once must not grow with the batches it is given."""
+    pair = alignment._pair(FIRST, SECOND)
+    batch = pa.RecordBatch.from_pydict({"text": ["".join(f"word{i} " for i in range(200))] * 3_000})
+    before, most = pa.total_allocated_bytes(), 0
+    for block in alignment._blocks(batch, "text"):
+        tokens = pair.encode(block["text"].to_pylist())
+        groups = alignment._groups(pair, tokens)
+        most = max(most, pa.total_allocated_bytes() - before + sum(g.nbytes for g in (*groups[0], groups[1])))
+    assert most < 30_000_000

@@ -44,7 +44,7 @@ from versedex.llm.tables import keep
 #: Share of all links from which on a pair's count is sent to every task.
 FREQUENT = 1 / 200_000
 #: Bytes of text, and links between tokens, that are held at once.
-BLOCK_BYTES, BLOCK_LINKS = 4_000_000, 4_000_000
+BLOCK_BYTES, BLOCK_LINKS = 500_000, 500_000
 #: Pieces of text remembered with their tokens, and the characters they may hold together.
 MEMORY, MEMORY_CHARS = 800_000, 20_000_000
 
