@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from versedex.operators.index import build_index
 from versedex.operators.weighting import term_frequency, tf_idf, weigh
 
 DOCS = [
@@ -101,3 +102,20 @@ def test_documents_move_once_and_rare_tokens_are_weighed(spark):
     rare = math.log((n + 1) / 2)
     assert sorted((r.t, r.tf, r.df, round(r.idf, 9), round(r.tf_idf, 9), r["count"]) for r in rows) == [
         ("all", 2, n, 0.0, 0.0, n), ("only", 1, 1, round(rare, 9), round(rare, 9), n)]
+
+
+def test_rows_with_ids_of_their_own_are_counted_without_moving(spark):
+    """Counting inside each row gives what counting over all rows gives, also for nulls, empty tokens and lists."""
+    rows = [(1, ["b", "a", "b", None, "", None]), (2, []), (3, None), (4, ["a"]), (5, ["", "é", "e", "é", "E"])]
+    docs = spark.createDataFrame(rows, "doc_id long, words array<string>")
+    own = term_frequency(docs, unique=True)
+    assert "Exchange" not in own._jdf.queryExecution().executedPlan().toString()
+    assert own.dtypes == term_frequency(docs).dtypes
+    assert sorted(own.collect(), key=str) == sorted(term_frequency(docs).collect(), key=str)
+
+
+def test_an_index_adds_up_rows_that_share_an_id(spark):
+    files = spark.createDataFrame([(1, "n", "p", "moon moon sea"), (1, "n", "p", "moon"), (2, "m", "q", "sea")],
+                                  "doc_id long, doc_name string, doc_path string, raw_text string")
+    assert {(r.doc_id, r.token, r.tf) for r in build_index(files).postings.collect()} == {
+        (1, "moon", 3), (1, "sea", 1), (2, "sea", 1)}

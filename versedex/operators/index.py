@@ -52,8 +52,8 @@ def build_index(
     aggregate; they are functions of the id, so no join back is needed.
     """
     docs = store(analyzed_files(files, text_col, keep, patterns, stop_words, language_col), "analyzed").where(F.col("n_raw") > 0)
-    n = docs.count()
-    return Index(docs=docs, n=n, postings=store(weigh(docs, "words", tuple(keep), n), "postings", look_up="token"))
+    n, ids = docs.agg(F.count(F.lit(1)), F.countDistinct(keep[0])).first()
+    return Index(docs=docs, n=n, postings=store(weigh(docs, "words", tuple(keep), n, unique=ids == n), "postings", look_up="token"))
 
 
 def sorted_index(index: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ tf_idf(d, t) = tf(d, t) * idf(t)
 
 Plan shape, chosen for large corpora:
 
-* ``term_frequency`` moves each document once, as a list of words, and counts
-  them where the document then is.  Rows that share an id meet there.
+* ``term_frequency`` counts the words of a document inside its own row if every
+  row has an id of its own, so nothing moves and memory holds one document.
+  Otherwise each row moves once, as a list of words, to meet those of its id.
 * ``document_frequency`` counts the term-frequency rows per token, again with
   partial counts, so a token found in most documents costs one row per task.
 * N is a single number.
@@ -55,10 +56,25 @@ def explode_tokens(docs: DataFrame, tokens_col: str = "words", keep: Sequence[st
     return docs.select(*keep, F.explode(tokens_col).alias(token_col))
 
 
+def _row_frequency(docs: DataFrame, tokens_col: str, keys: Sequence[str], token_col: str, tf_col: str) -> DataFrame:
+    """Occurrences of each token in each row.  In the sorted list, a token's run ends where the next one starts."""
+    ordered = docs.select(*keys, F.sort_array(tokens_col).alias("_sorted")).where(F.size("_sorted") > 0)
+    starts = F.filter(F.sequence(F.lit(0), F.size("_sorted") - 1), lambda i: (i == 0) | ~F.get("_sorted", i).eqNullSafe(
+        F.get("_sorted", i - 1)))
+    runs = ordered.select("*", starts.alias("_starts"))
+    counts = F.transform("_starts", lambda start, run: F.struct(
+        F.get("_sorted", start).alias(token_col),
+        (F.coalesce(F.get("_starts", run + 1), F.size("_sorted")) - start).cast("long").alias(tf_col)))
+    return runs.select(*keys, F.inline(counts))
+
+
 def term_frequency(docs: DataFrame, tokens_col: str = "words", keys: Sequence[str] = ("doc_id",),
-                   token_col: str = "token", tf_col: str = "tf") -> DataFrame:
+                   token_col: str = "token", tf_col: str = "tf", unique: bool = False) -> DataFrame:
     """Occurrences per (document, token), a raw count.  ``keys`` may carry columns
-    that depend on the id (name, path) without changing the grain."""
+    that depend on the id (name, path) without changing the grain.  ``unique`` says
+    that no two rows share an id, so that each can be counted by itself."""
+    if unique:
+        return _row_frequency(docs, tokens_col, keys, token_col, tf_col)
     whole = docs.select(*keys, tokens_col).repartition(*keys)
     return (
         explode_tokens(whole, tokens_col, keys, token_col)
@@ -109,11 +125,12 @@ def weigh_terms(tf: DataFrame, n: int, token_col: str = "token", tf_col: str = "
 
 
 def weigh(docs: DataFrame, tokens_col: str = "words", keys: Sequence[str] = ("doc_id",),
-          n: int | None = None) -> DataFrame:
+          n: int | None = None, unique: bool = False) -> DataFrame:
     """Postings with ``keys, token, tf, df, idf, tf_idf`` for documents already
-    keyed by their id.  ``n`` defaults to the row count of ``docs``."""
+    keyed by their id.  ``n`` defaults to the row count of ``docs``; ``unique`` is
+    that of ``term_frequency``."""
     n = corpus_size(docs) if n is None else n
-    return weigh_terms(term_frequency(docs, tokens_col, keys), n)
+    return weigh_terms(term_frequency(docs, tokens_col, keys, unique=unique), n)
 
 
 def tf_idf(
