@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from versedex.operators.ml import kmeans_clusters
+from versedex.plans.corpus import analyzed
+from versedex.plans.ml import kmeans_document_clusters
 from versedex.plans.search import zero_result_queries
 
 
@@ -9,6 +12,14 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_clusters_are_stored_and_equal_those_of_a_plain_fit(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    clusters = kmeans_document_clusters(spark, root)
+    assert "regexp_replace" not in plan(clusters)
+    plain = kmeans_clusters(analyzed(spark, root).select("doc_id", "words"))
+    assert sorted(clusters.collect()) == sorted(plain.collect())
+
+
 def test_the_log_is_made_distinct_once_to_find_queries_without_results(spark, data_dir):
     found = zero_result_queries(spark, f"{data_dir}/sf0.001")
     assert sum("Aggregate [log_id" in line and "user_input" in line for line in plan(found).splitlines()) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from versedex.operators import ml
 from versedex.operators.quality import resolve_genre_labels
 from versedex.plans.corpus import analyzed, lyric_files
-from versedex.session import job_dir
+from versedex.session import job_dir, store
 from versedex.sinks import publish
 from versedex.sources.tables import load_table
 
@@ -28,7 +28,10 @@ def genre_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_document_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Each analyzed file's cluster among eight, by k-means on unit TF-IDF vectors."""
-    return ml.kmeans_clusters(analyzed(spark, root).select("doc_id", "words"))
+    docs = analyzed(spark, root).select("doc_id", "words").persist()  # read by each step of the fit
+    clusters = store(ml.kmeans_clusters(docs), "clusters")
+    docs.unpersist()
+    return clusters
 
 
 def lda_topics(spark: SparkSession, root: str) -> DataFrame:
