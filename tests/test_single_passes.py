@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from versedex.operators.ml import kmeans_clusters
-from versedex.plans.corpus import analyzed
+from versedex.plans.corpus import analyzed, per_collection_index
 from versedex.plans.ml import kmeans_document_clusters
 from versedex.plans.search import zero_result_queries
 
@@ -12,6 +12,10 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_collections_are_weighed_from_stored_words(spark, data_dir):
+    assert "regexp_replace" not in plan(per_collection_index(spark.read.parquet(f"{data_dir}/sf0.001/lyric_files.parquet")))
+
+
 def test_clusters_are_stored_and_equal_those_of_a_plain_fit(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     clusters = kmeans_document_clusters(spark, root)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versedex.operators.analyze import analyzed_files
-from versedex.operators.weighting import weigh
+from versedex.operators.weighting import size_and_uniqueness, weigh
 from versedex.session import store
 
 INDEX_COLUMNS = ("doc_id", "doc_name", "doc_path", "token", "tf_idf")
@@ -52,8 +52,8 @@ def build_index(
     aggregate; they are functions of the id, so no join back is needed.
     """
     docs = store(analyzed_files(files, text_col, keep, patterns, stop_words, language_col), "analyzed").where(F.col("n_raw") > 0)
-    n, ids = docs.agg(F.count(F.lit(1)), F.countDistinct(keep[0])).first()
-    return Index(docs=docs, n=n, postings=store(weigh(docs, "words", tuple(keep), n, unique=ids == n), "postings", look_up="token"))
+    n, unique = size_and_uniqueness(docs, keep[0])
+    return Index(docs=docs, n=n, postings=store(weigh(docs, "words", tuple(keep), n, unique), "postings", look_up="token"))
 
 
 def sorted_index(index: DataFrame) -> DataFrame:

@@ -98,6 +98,12 @@ def corpus_size(docs: DataFrame) -> int:
     return docs.count()
 
 
+def size_and_uniqueness(docs: DataFrame, id_col: str = "doc_id") -> tuple[int, bool]:
+    """N, and whether every row has an id of its own."""
+    n, ids = docs.agg(F.count(F.lit(1)), F.countDistinct(id_col)).first()
+    return n, n == ids
+
+
 def vocabulary(tf: DataFrame, n: int, token_col: str = "token", df_col: str = "df",
                idf_col: str = "idf") -> DataFrame:
     """Each token with its document frequency and IDF."""

@@ -18,8 +18,8 @@ from versedex.operators.registry import new_ids
 from versedex.operators.weighting import assign_doc_ids as assign_ids
 from versedex.operators.weighting import document_frequency as df_counts
 from versedex.operators.weighting import idf_expr, term_frequency as tf_counts
-from versedex.operators.weighting import tf_idf, weigh
-from versedex.session import job_dir
+from versedex.operators.weighting import size_and_uniqueness, tf_idf, weigh
+from versedex.session import job_dir, store
 from versedex.sinks import publish, read_published
 from versedex.sources.tables import load_table
 from versedex.sources.text_folder import read_text_folder
@@ -179,11 +179,11 @@ def weigh_token_lists(spark: SparkSession, root: str) -> DataFrame:
 def per_collection_index(files: DataFrame) -> DataFrame:
     """Each collection weighed as its own corpus: N and df per collection.
 
-    One pass over all collections: term frequencies carry the collection, and
+    Texts are analyzed once, in one pass over all collections: term frequencies carry the collection, and
     N and df are grouped by it, so a large collection is spread like any other."""
-    docs = analyzed_corpus(files, keep=("collection_id", "doc_id", "doc_name", "doc_path"))
+    docs = store(analyzed_corpus(files, keep=("collection_id", "doc_id", "doc_name", "doc_path")), "analyzed")
     n = docs.groupBy("collection_id").agg(F.count(F.lit(1)).alias("_n"))
-    tf = tf_counts(docs, keys=("collection_id", "doc_id", "doc_name", "doc_path"))
+    tf = tf_counts(docs, keys=("collection_id", "doc_id", "doc_name", "doc_path"), unique=size_and_uniqueness(docs)[1])
     df = tf.groupBy("collection_id", "token").agg(F.count(F.lit(1)).alias("_df"))
     vocab = df.join(n, "collection_id").withColumn("_idf", idf_expr(F.col("_n"), "_df"))
     out = tf.join(vocab, ["collection_id", "token"]).select(
@@ -207,7 +207,8 @@ def write_index_per_collection(spark: SparkSession, files: DataFrame, table: str
         if error.getCondition() != "PATH_NOT_FOUND":  # anything but nothing written yet
             raise
     todo = files.where(~F.col("collection_id").isin(list(done))) if done else files
-    index = per_collection_index(todo).persist()
+    # Kept apart by collection, so that each write below reads its own rows only.
+    index = store(per_collection_index(todo), "collection_postings", folders=["collection_id"])
     # Collection ids only: one small row per folder.
     pending = [r["collection_id"] for r in index.select("collection_id").distinct().collect()]
     for cid in sorted(pending):
@@ -216,7 +217,6 @@ def write_index_per_collection(spark: SparkSession, files: DataFrame, table: str
         spark.createDataFrame([(cid,)], "collection_id bigint").write.mode("overwrite").json(
             f"{table}/_done/{cid}"
         )
-    index.unpersist()
     return spark.read.option("basePath", table).parquet(f"{table}/collection_id=*")
 
 
